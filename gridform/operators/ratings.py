@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridform.functions.nulls import div
 from gridform.operators import ridge as RG
 from gridform.operators import schedule as SCH
+from gridform.session import materialize
 
 # Rate columns and their divisors, applied in order: success_off becomes a
 # rate before it divides exp_EPA_tot_off (a mean divided by a rate).
@@ -78,7 +79,8 @@ def normalize_rates(stats: DataFrame, teams: DataFrame,
         "location", *MODEL_METRICS,
     ).unpivot(["season", "week", "season_type", "game_id", "offense",
                "defense", "location"], list(MODEL_METRICS), "name", "value")
-    long = long.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0)))
+    long = materialize(
+        long.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0))))
     return SCH.postseason_week(long).withColumn("week", F.col("model_week")
                                                 ).drop("model_week")
 
@@ -95,8 +97,10 @@ def fit_long_table(long: DataFrame, penalty: float = RG.DEFAULT_PENALTY,
     cells = RG.ridge_cells(long, ("season", "name", "week"))
     lw = season_last_week(long) if last_week is None else last_week
     snaps = RG.expand_to_snapshots(cells, lw, ("season", "name", "week"))
-    fits = RG.fit_snapshots(snaps, ("season", "snapshot_week", "name"), penalty)
-    return fits.withColumnRenamed("snapshot_week", "week")
+    fits = RG.fit_snapshots(snaps, ("season", "snapshot_week", "name"), penalty,
+                            batch_keys=("season", "snapshot_week"))
+    # Fits feed several reshapes and joins; solve them once.
+    return materialize(fits.withColumnRenamed("snapshot_week", "week"))
 
 
 def ratings_wide_by_metric(fits: DataFrame, metrics=MODEL_METRICS) -> DataFrame:

@@ -21,11 +21,18 @@ about 2T + 2 unknowns is solved by NumPy in ``applyInPandas``.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The per-group solver travels with the task, so Python workers need not
+# import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_PENALTY = 0.153
 FACTORS = ("offense", "defense", "location")
 
@@ -112,33 +119,55 @@ def solve_cells(pdf: pd.DataFrame, penalty: float) -> dict:
     return out
 
 
-def fit_snapshots(cells: DataFrame, model_keys, penalty: float = DEFAULT_PENALTY
-                  ) -> DataFrame:
+def fit_snapshots(cells: DataFrame, model_keys, penalty: float = DEFAULT_PENALTY,
+                  batch_keys=None) -> DataFrame:
     """One ridge fit per model key; one row per factor level.
 
+    ``batch_keys`` (a prefix of the model keys, all of them by default)
+    decides which models share one Python call: the metrics of one snapshot
+    share their teams, so solving them together saves per-call overhead
+    while a call still holds at most (metrics x 2 T^2) cells.
+
     Output columns: the model keys, ``side`` (offense, defense or
     location), ``team`` (the level), ``coef``, ``intercept`` and
     ``rating`` = intercept + coef.
     """
     keys = list(model_keys)
-    key_fields = [f for f in cells.schema.fields if f.name in keys]
+    batch = list(batch_keys) if batch_keys is not None else keys
+    inner = [k for k in keys if k not in batch]
+    key_fields = [cells.schema[k] for k in keys]
     key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                         for f in key_fields)
     schema = (f"{key_ddl}, side string, team string, coef double, "
               "intercept double, rating double")
-    names = [f.name for f in key_fields]
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def one_model(pdf: pd.DataFrame) -> pd.DataFrame:
         res = solve_cells(pdf, penalty)
-        head = {k: pdf[k].iloc[0] for k in names}
-        rows = []
+        sides, teams, coefs = [], [], []
         for f in FACTORS:
             for level, coef in res[f]:
-                rows.append({**head, "side": f, "team": level, "coef": coef,
-                             "intercept": res["intercept"],
-                             "rating": res["intercept"] + coef})
-        return pd.DataFrame(rows, columns=names + ["side", "team", "coef",
-                                                   "intercept", "rating"])
-
-    cols = names + ["cnt", "sy", "syy", "ymin", "ymax", *FACTORS]
-    return cells.select(*cols).groupBy(*names).applyInPandas(fit, schema)
+                sides.append(f)
+                teams.append(level)
+                coefs.append(coef)
+        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys},
+                           index=range(len(sides)))
+        out["side"] = sides
+        out["team"] = teams
+        out["coef"] = np.asarray(coefs, dtype=float)
+        out["intercept"] = res["intercept"]
+        out["rating"] = out["intercept"] + out["coef"]
+        return out
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        if not inner:
+            return one_model(pdf)
+        return pd.concat([one_model(g) for _, g in pdf.groupby(inner, sort=False)],
+                         ignore_index=True)
+
+    # Models are few and CPU-bound: hash-partition them explicitly so that
+    # adaptive coalescing of a small shuffle cannot put every fit in one
+    # Python worker.  The grouping then reuses this partitioning.
+    parts = max(cells.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    cols = keys + ["cnt", "sy", "syy", "ymin", "ymax", *FACTORS]
+    return (cells.select(*cols).repartition(parts, *batch)
+            .groupBy(*batch).applyInPandas(fit, schema))

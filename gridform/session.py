@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -57,3 +57,17 @@ def work_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, name: str) -> str:
     """Where a published dataset lives under the shared folder."""
     return f"{work_dir(spark)}/published/{name}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a small intermediate feeds several branches of a plan (so it
+    is computed once) and where a lost executor should not force the
+    upstream play aggregations to be recomputed.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_dir(spark)}/rdd")
+    return df.checkpoint(eager=True)
