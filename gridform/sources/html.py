@@ -20,9 +20,10 @@ ROW_WIDTH = 21
 
 _FIRST_TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
-_CELL = r"(?is)<t[dh]\b[^>]*>.*?</t[dh]>"
+_CELL_ATTRS = r"(?is)<t[dh]\b([^>]*)>.*?</t[dh]>"
+_CELL_INNER = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 _TOKENS = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&"
-_EDGE_SPACE = r"^[\s\x{00A0}]+|[\s\x{00A0}]+$"
+_EDGE_SPACE = " \t\n\r\f\x0b\xa0"
 
 
 def entity_table() -> dict[str, str]:
@@ -60,25 +61,34 @@ def decode_entities(text: Column) -> Column:
 
 
 def cell_text(inner: Column) -> Column:
-    """Tag-free, entity-decoded, trimmed cell text; NULL when empty."""
-    plain = F.regexp_replace(inner, r"<[^>]*>", "")
-    trimmed = F.regexp_replace(decode_entities(plain), _EDGE_SPACE, "")
-    return F.nullif(trimmed, F.lit(""))
+    """Tag-free, entity-decoded, trimmed cell text; NULL when empty.
 
+    Most cells hold neither tags nor entities and skip those steps.
+    """
+    plain = F.when(inner.contains("<"), F.regexp_replace(inner, r"<[^>]*>", "")
+                   ).otherwise(inner)
+    decoded = F.when(plain.contains("&"), decode_entities(plain)).otherwise(plain)
+    return F.nullif(F.trim(decoded, F.lit(_EDGE_SPACE)), F.lit(""))
 
-def row_cells(row: Column) -> Column:
-    """Texts of a row's cells in order, a ``colspan`` cell repeated."""
-    cells = F.regexp_extract_all(row, F.lit(_CELL), 0)
 
-    def one(cell: Column) -> Column:
-        span = F.coalesce(
-            F.regexp_extract(
-                cell, r"(?is)^<t[dh]\b[^>]*\bcolspan\s*=\s*[\"']?([0-9]+)", 1
-            ).try_cast("int"), F.lit(1))
-        inner = F.regexp_extract(cell, r"(?is)^<t[dh]\b[^>]*>(.*)</t[dh]>$", 1)
-        return F.array_repeat(cell_text(inner), F.greatest(span, F.lit(1)))
+def _span(attrs: Column) -> Column:
+    found = F.regexp_extract(attrs, r"(?i)\bcolspan\s*=\s*[\"']?([0-9]+)", 1)
+    return F.when(attrs.contains("colspan") | attrs.contains("COLSPAN"),
+                  F.greatest(F.coalesce(found.try_cast("int"), F.lit(1)), F.lit(1))
+                  ).otherwise(F.lit(1))
 
-    return F.flatten(F.transform(cells, one))
+
+def row_cells(row: Column) -> Column:
+    """Texts of a row's cells in order, a ``colspan`` cell repeated.
+
+    One pass collects the cells' attributes and one their contents; the
+    two arrays are aligned cell by cell.
+    """
+    attrs = F.regexp_extract_all(row, F.lit(_CELL_ATTRS), 1)
+    inner = F.regexp_extract_all(row, F.lit(_CELL_INNER), 1)
+    cells = F.zip_with(attrs, inner,
+                       lambda a, t: F.array_repeat(cell_text(t), _span(a)))
+    return F.flatten(cells)
 
 
 def html_table_rows(pages: DataFrame, keep=("page_id", "season", "kind"),
@@ -87,11 +97,17 @@ def html_table_rows(pages: DataFrame, keep=("page_id", "season", "kind"),
 
     ``row_idx`` counts rows from 1 in document order; ``cells`` holds the
     cell texts padded with NULLs to ``width``.
+
+    Pages arrive a few per file split, so the raw rows are hash-partitioned
+    by page before their cells are parsed: the parsing spreads over all
+    cores, and later per-page windows reuse this partitioning.
     """
     table = F.regexp_extract("html", _FIRST_TABLE, 1)
     rows = F.regexp_extract_all(table, F.lit(_ROW), 0)
-    exploded = pages.select(*keep, F.posexplode(rows).alias("pos", "tr")).where(
-        F.col("pos") >= 1)
+    parts = max(pages.sparkSession.sparkContext.defaultParallelism * 2, 1)
+    exploded = (pages.select(*keep, F.posexplode(rows).alias("pos", "tr"))
+                .where(F.col("pos") >= 1)
+                .repartition(parts, "page_id"))
     cells = row_cells(F.col("tr"))
     padded = F.concat(
         cells,
