@@ -53,3 +53,37 @@ def test_stream_single_batch_equals_batch(spark, sf001, table, run, name):
     df = run(spark, sf001, f"{table}.parquet")
     cols = df.columns
     assert_same_rows(spark_rows(df, cols), duck_rows(reference_sql(name), sf001, cols), cols)
+
+
+def test_weekly_ratings_stream_matches_batch_and_keeps_early_weeks(spark, sf001):
+    import pyarrow.compute as pc
+
+    from gridform.plans import ratings as R
+    from gridform.sources.tables import read_games, read_plays
+    from gridform.streaming import ratings as SR
+
+    out = tempfile.mkdtemp(prefix="weeks-")
+    t = pq.read_table(os.path.join(sf001, "plays.parquet"))
+    season = pc.min(t["year"]).as_py()
+    t = t.filter(pc.equal(t["year"], season))
+    weeks = sorted(set(t["week"].to_pylist()))
+    cut = weeks[len(weeks) // 2]
+    early = t.filter(pc.less_equal(t["week"], cut))
+    late = t.filter(pc.greater(t["week"], cut))
+    pq.write_table(early, os.path.join(out, "plays-000.parquet"))
+    first = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1)
+    before = {(r.week, r.team, r.side): r.rating for r in first.collect()}
+    pq.write_table(late, os.path.join(out, "plays-001.parquet"))
+    final = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1)
+    after = {(r.week, r.team, r.side): r.rating for r in final.collect()}
+    for k, v in before.items():
+        if k[0] <= cut:
+            assert after[k] == pytest.approx(v, abs=1e-12)
+    games = read_games(spark, sf001)
+    batch = R.opponent_adjust_from(games, read_plays(spark, sf001).where(f"year = {season}"))
+    want = {(r.week, r.team, r.side): r.rating
+            for r in batch.where(f"season = {season}").collect()}
+    have = {k: v for k, v in after.items() if k[0] > cut}
+    for k, v in have.items():
+        assert v == pytest.approx(want[k], abs=1e-9)
+    assert {k for k in want if k[0] > cut} == set(have)
