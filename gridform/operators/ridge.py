@@ -120,7 +120,7 @@ def solve_cells(pdf: pd.DataFrame, penalty: float) -> dict:
 
 
 def fit_snapshots(cells: DataFrame, model_keys, penalty: float = DEFAULT_PENALTY,
-                  batch_keys=None) -> DataFrame:
+                  batch_keys=None, penalty_col: str | None = None) -> DataFrame:
     """One ridge fit per model key; one row per factor level.
 
     ``batch_keys`` (a prefix of the model keys, all of them by default)
@@ -130,7 +130,8 @@ def fit_snapshots(cells: DataFrame, model_keys, penalty: float = DEFAULT_PENALTY
 
     Output columns: the model keys, ``side`` (offense, defense or
     location), ``team`` (the level), ``coef``, ``intercept`` and
-    ``rating`` = intercept + coef.
+    ``rating`` = intercept + coef.  With ``penalty_col`` each model takes
+    its penalty from that column (a model key), as in penalty tuning.
     """
     keys = list(model_keys)
     batch = list(batch_keys) if batch_keys is not None else keys
@@ -142,7 +143,8 @@ def fit_snapshots(cells: DataFrame, model_keys, penalty: float = DEFAULT_PENALTY
               "intercept double, rating double")
 
     def one_model(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = solve_cells(pdf, penalty)
+        pen = float(pdf[penalty_col].iloc[0]) if penalty_col else penalty
+        res = solve_cells(pdf, pen)
         sides, teams, coefs = [], [], []
         for f in FACTORS:
             for level, coef in res[f]:

@@ -12,6 +12,7 @@ from gridform.operators import ridge as RG
 from gridform.operators import schedule as SCH
 from gridform.plans.common import cols, typed
 from gridform.plans.season import team_game_stats
+from gridform.session import materialize
 from gridform.sources.sinks import publish
 from gridform.sources.tables import read_games, read_lines, read_plays, read_teams
 
@@ -138,3 +139,59 @@ def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "away_team string, home_offense_rating double, "
         "home_defense_rating double, away_offense_rating double, "
         "away_defense_rating double, spread double, margin bigint"))
+
+
+# Candidate penalties tried by the tuning query.
+PENALTY_GRID = (0.01, 0.02, 0.05, 0.1, 0.153, 0.2, 0.3, 0.5, 1.0)
+
+
+def penalty_validation(games: DataFrame, plays: DataFrame, season: int | None = None,
+                       grid=PENALTY_GRID) -> DataFrame:
+    """Next-week prediction error of the EPA ratings for each penalty.
+
+    For every snapshot week w of the validation season (the latest by
+    default) and penalty, the model fitted on weeks up to w predicts each
+    game side of week w + 1 as intercept + offense + defense + location
+    coefficients (0 for a level it has not seen).
+    """
+    rows = epa_stand_in_rows(games, plays)
+    if season is None:
+        season = rows.agg(F.max("season")).first()[0]
+    rows = rows.where(F.col("season") == season)
+    last = OP.season_last_week(rows)
+    cells = RG.ridge_cells(rows, ("season", "name", "week"))
+    snaps = RG.expand_to_snapshots(cells, last, ("season", "name", "week"))
+    snaps = snaps.withColumn(
+        "penalty", F.explode(F.array(*[F.lit(float(p)) for p in grid])))
+    fits = RG.fit_snapshots(snaps, ("season", "snapshot_week", "penalty", "name"),
+                            batch_keys=("season", "snapshot_week", "penalty"),
+                            penalty_col="penalty")
+    fits = materialize(fits)
+    model = fits.select("season", "snapshot_week", "penalty", "intercept").distinct()
+    target = rows.select("season", (F.col("week") - 1).alias("snapshot_week"),
+                         "offense", "defense", "location", "value")
+
+    def coef(side, col):
+        return fits.where(F.col("side") == side).select(
+            "season", "snapshot_week", "penalty", F.col("team").alias(col),
+            F.col("coef").alias(f"{side}_coef"))
+
+    pred = (target.join(model, ["season", "snapshot_week"])
+            .join(coef("offense", "offense"), ["season", "snapshot_week", "penalty", "offense"], "left")
+            .join(coef("defense", "defense"), ["season", "snapshot_week", "penalty", "defense"], "left")
+            .join(coef("location", "location"), ["season", "snapshot_week", "penalty", "location"], "left"))
+    err = F.col("value") - (F.col("intercept") + F.coalesce("offense_coef", F.lit(0.0))
+                            + F.coalesce("defense_coef", F.lit(0.0))
+                            + F.coalesce("location_coef", F.lit(0.0)))
+    scored = pred.groupBy("season", "penalty").agg(
+        F.count(F.lit(1)).alias("n_predictions"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"))
+    best = scored.agg(F.min_by("penalty", F.struct("rmse", "penalty")).alias("best"))
+    return scored.crossJoin(F.broadcast(best)).withColumn(
+        "chosen", F.col("penalty") == F.col("best")).drop("best")
+
+
+def ridge_penalty_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge penalty chosen by next-week prediction error on the latest season."""
+    return penalty_validation(read_games(spark, data_dir), read_plays(spark, data_dir))

@@ -148,3 +148,50 @@ def test_published_ratings_columns(spark, sf001):
     assert len(df.columns) == 23
     assert df.where("week = 0").count() > 0
     assert "offense_EPA" in df.columns and "defense_epa_punts" in df.columns
+
+
+def test_penalty_tuning_scores_every_penalty(spark, sf001):
+    games, plays = read_games(spark, sf001), read_plays(spark, sf001)
+    out = Q.penalty_validation(games, plays, grid=(0.05, 0.153, 1.0)).toPandas()
+    assert sorted(out.penalty) == [0.05, 0.153, 1.0]
+    assert out.chosen.sum() == 1
+    assert out.loc[out.chosen, "rmse"].iloc[0] == out.rmse.min()
+    rows = Q.epa_stand_in_rows(games, plays).toPandas()
+    season = rows.season.max()
+    rows = rows[rows.season == season]
+    first = rows.week.min()
+    # Every game side after the season's first week is predicted once.
+    assert set(out.n_predictions) == {int((rows.week > first).sum())}
+    # Brute force for penalty 0.153: dense solve per snapshot, then predict.
+    errs = []
+    for w in range(int(first), int(rows.week.max())):
+        nxt = rows[rows.week == w + 1]
+        if nxt.empty:
+            continue
+        icpt, coef = dense_fit(rows[rows.week <= w], 0.153)
+        for r in nxt.itertuples():
+            pred = icpt + sum(coef.get((f, getattr(r, f)), 0.0)
+                              for f in ("offense", "defense", "location"))
+            errs.append(r.value - pred)
+    rmse = float(np.sqrt(np.mean(np.square(errs))))
+    assert out.loc[out.penalty == 0.153, "rmse"].iloc[0] == pytest.approx(rmse, abs=1e-9)
+
+
+def dense_fit(df: pd.DataFrame, penalty: float):
+    """Intercept and coefficients from the explicit dense design."""
+    blocks, names = [], []
+    for f in ("offense", "defense", "location"):
+        d = pd.get_dummies(df[f], dtype=float)
+        blocks.append(d.to_numpy())
+        names += [(f, c) for c in d.columns]
+    x = np.hstack(blocks)
+    y = df["value"].to_numpy(dtype=float)
+    p = x.mean(axis=0)
+    xc = x - p
+    spread = p * (1 - p)
+    a = xc.T @ xc / len(y) + (penalty / y.std()) * np.diag(spread)
+    b = xc.T @ (y - y.mean()) / len(y)
+    act = spread > 1e-12
+    beta = np.zeros(len(p))
+    beta[act] = np.linalg.solve(a[np.ix_(act, act)], b[act])
+    return y.mean() - p @ beta, dict(zip(names, beta))
