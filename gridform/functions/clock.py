@@ -41,11 +41,11 @@ def local_weekday(kickoff: Column | str) -> Column:
 
 def local_clock(kickoff: Column | str) -> Column:
     """HH:mm:ss of the shifted instant's UTC wall clock."""
-    m = _micros(col_(kickoff))
-    secs = F.pmod(F.floor(m / F.lit(1_000_000)), F.lit(86_400))
-    return F.format_string(
+    k = col_(kickoff)
+    secs = F.pmod(F.floor(_micros(k) / F.lit(1_000_000)), F.lit(86_400))
+    return F.when(k.isNotNull(), F.format_string(
         "%02d:%02d:%02d",
         (secs / 3600).cast("int"),
         ((secs % 3600) / 60).cast("int"),
         (secs % 60).cast("int"),
-    )
+    ))

@@ -47,14 +47,13 @@ def per_play_rates(stats: DataFrame, per_success_count: bool = False
     With ``per_success_count`` the explosiveness total is divided by the
     success count instead of the freshly computed success rate.
     """
-    out = stats
-    success_count = F.col("success_off")
+    out = stats.withColumn("_success_count", F.col("success_off"))
     for col, by in RATE_DIVISORS:
         if col == "exp_EPA_tot_off" and per_success_count:
-            out = out.withColumn(col, div(col, success_count))
+            out = out.withColumn(col, div(col, "_success_count"))
         else:
             out = out.withColumn(col, div(col, by))
-    return out
+    return out.drop("_success_count")
 
 
 def normalize_rates(stats: DataFrame, teams: DataFrame,

@@ -11,6 +11,7 @@ from gridform.operators import schedule as SCH
 from gridform.plans.common import cols, typed
 from gridform.plans.plays import offense_efficiency_from_plays
 from gridform.plans.schedule import build_game_info
+from gridform.session import materialize
 from gridform.sources.sinks import publish
 from gridform.sources.tables import (read_games, read_lines, read_plays,
                                      read_returning, read_talent, read_teams)
@@ -64,7 +65,8 @@ def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish team-game statistics plus next season's week-0 priors."""
-    stats = team_game_stats(spark, data_dir)
+    # The statistics feed both the rows and their prior: compute them once.
+    stats = materialize(team_game_stats(spark, data_dir))
     out = OP.with_week_zero_prior(stats).select(*stats.columns)
     return publish(spark, out, "game_stats", partition_by="season")
 
