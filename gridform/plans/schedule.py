@@ -203,3 +203,32 @@ def data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         "season int, n_games bigint, n_no_score bigint, n_with_plays bigint, "
         "n_with_quotes bigint, orphan_play_games bigint, "
         "orphan_quote_games bigint"))
+
+
+def spread_error_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the preferred spread predicted the final margin, per season
+    and season type.
+
+    Over games with a parsable preferred spread and both quote-feed
+    scores: ``error`` = home margin + spread (0 when the line was exact),
+    its mean (bias), mean absolute and root-mean-square values, and the
+    shares of home covers, home losses against the spread and pushes.
+    """
+    settled = OP.settle_spread(read_games(spark, data_dir),
+                               OP.preferred_line(read_lines(spark, data_dir)))
+    priced = settled.where(F.col("spread").isNotNull() & F.col("home_score").isNotNull()
+                           & F.col("away_score").isNotNull())
+    err = F.col("home_score") - F.col("away_score") + F.col("spread")
+    agg = priced.groupBy("season", "season_type").agg(
+        F.count(F.lit(1)).alias("n_games"),
+        F.avg(err).alias("mean_error"),
+        F.avg(F.abs(err)).alias("mean_abs_error"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.when(F.col("home_bet") == "Win", 1.0).otherwise(0.0)).alias("home_cover_share"),
+        F.avg(F.when(F.col("home_bet") == "Lose", 1.0).otherwise(0.0)).alias("home_loss_share"),
+        F.avg(F.when(F.col("home_bet") == "Push", 1.0).otherwise(0.0)).alias("push_share"),
+    )
+    return typed(agg, cols(
+        "season int, season_type string, n_games bigint, mean_error double, "
+        "mean_abs_error double, rmse double, home_cover_share double, "
+        "home_loss_share double, push_share double"))
