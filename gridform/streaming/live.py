@@ -2,8 +2,8 @@
 
 Every query reads its feed with a declared schema, keeps running
 aggregates in Spark's state store (no watermark, so late and repeated rows
-always count) and publishes its whole current result each micro-batch to a
-versioned table (see ``tables``).  After all input has been processed the
+always count) and writes the rows each micro-batch changed to a change-set
+table (see ``tables``).  After all input has been processed the
 result equals the batch query over the whole feed, whatever the batching.
 """
 
@@ -78,7 +78,7 @@ def run_game_efficiency(spark: SparkSession, source_dir: str,
     stream = game_efficiency_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
     TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
-    return TB.read_current(spark, f"{root}/table", stream.schema)
+    return TB.read_current(spark, f"{root}/table", stream.schema, PL.GAME_SIDE)
 
 
 def live_game_efficiency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def run_scoreboard(spark: SparkSession, source_dir: str,
     stream = scoreboard_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
     TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
-    return TB.read_current(spark, f"{root}/table", stream.schema)
+    return TB.read_current(spark, f"{root}/table", stream.schema, ["game_id"])
 
 
 def live_scoreboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def run_preferred_line(spark: SparkSession, source_dir: str,
     stream = preferred_line_stream(read_feed_stream(
         spark, source_dir, file_glob, BETTING_LINES, max_files_per_trigger))
     TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
-    return TB.read_current(spark, f"{root}/table", stream.schema)
+    return TB.read_current(spark, f"{root}/table", stream.schema, ["game_id"])
 
 
 def live_preferred_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from gridform.streaming import tables as TB
 from gridform.streaming.live import read_feed_stream
 
 RATINGS_COLUMNS = ["season", "week", "team", "side", "rating"]
+_DELTA = ("game_id bigint, offense_play string, defense_play string, "
+          "epa_sum double, n bigint")
 
 
 def _side_sums(plays: DataFrame) -> DataFrame:
@@ -34,30 +36,45 @@ def _side_sums(plays: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
-def _delta_paths(spark: SparkSession, root: str, upto: int) -> list[str]:
+def _delta_paths(spark: SparkSession, root: str, upto: int, seasons) -> list[str]:
+    """Season folders of the deltas up to a batch, for the given seasons."""
     p, fs = TB._fs(spark, root)
     if not fs.exists(p):
         return []
+    jvm = spark.sparkContext._jvm
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("b") and name[1:].isdigit() and int(name[1:]) <= upto:
-            out.append(f"{root}/{name}")
+        if not (name.startswith("b") and name[1:].isdigit() and int(name[1:]) <= upto):
+            continue
+        for season in seasons:
+            leaf = jvm.org.apache.hadoop.fs.Path(st.getPath(), f"season={season}")
+            if fs.exists(leaf):
+                out.append(f"{root}/{name}/season={season}")
     return sorted(out)
 
 
 def refit_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
                 games: DataFrame, root: str, penalty: float) -> None:
     deltas = f"{root}/deltas"
-    _side_sums(batch).write.mode("overwrite").parquet(f"{deltas}/b{batch_id:012d}")
     weeks = SCH.postseason_week(games).select(
         "game_id", "season", F.col("model_week").alias("week"), "home_team")
+    seasons = weeks.select("game_id", "season")
+    # Deltas are partitioned by season so a refit reads only its seasons.
+    (_side_sums(batch).join(seasons, "game_id")
+     .write.mode("overwrite").partitionBy("season")
+     .parquet(f"{deltas}/b{batch_id:012d}"))
     last = RT.season_last_week(weeks)
-    paths = _delta_paths(spark, deltas, batch_id)
-    current = spark.read.parquet(f"{deltas}/b{batch_id:012d}")
-    changed = (current.select("game_id").distinct().join(weeks, "game_id")
-               .groupBy("season").agg(F.min("week").alias("from_week")))
-    sides = (spark.read.parquet(*paths)
+    written = spark.read.schema(_DELTA + ", season int").parquet(
+        f"{deltas}/b{batch_id:012d}")
+    # One row per season touched by this batch: a list bounded by seasons.
+    rows = (written.select("game_id").distinct().join(weeks, "game_id")
+            .groupBy("season").agg(F.min("week").alias("from_week")).collect())
+    if not rows:
+        return
+    changed = spark.createDataFrame(rows, "season int, from_week int")
+    paths = _delta_paths(spark, deltas, batch_id, [r.season for r in rows])
+    sides = (spark.read.schema(_DELTA).parquet(*paths)
              .groupBy("game_id", "offense_play", "defense_play")
              .agg(F.sum("epa_sum").alias("epa_sum"), F.sum("n").alias("n")))
     rows = sides.join(weeks, "game_id").join(F.broadcast(changed), "season").select(

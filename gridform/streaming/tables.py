@@ -1,10 +1,11 @@
 """Result tables kept current by a streaming query.
 
-Each micro-batch writes the query's whole current result as a new version
-folder named after the batch id.  A replayed batch (after a restart from
-the checkpoint) rewrites the same version with the same rows, and readers
-take the newest version that finished writing, so a stop at any point
-leaves a consistent table.
+A stream runs in update mode: each micro-batch writes only the result rows
+it changed, as a change set named after the batch id.  A replayed batch
+(after a restart from the checkpoint) rewrites the same change set with the
+same rows.  The current table is, per key, the row of the newest finished
+change set, one ``max_by`` aggregation at read time; per-batch writes thus
+stay proportional to what the batch changed, not to the whole result.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridform.session import work_dir
 
-_VERSION = "v"
+_CHANGES = "b"
 
 
 def stream_root(spark: SparkSession, name: str, source: str) -> str:
@@ -34,41 +37,47 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Newest version folder of a result table that has finished writing."""
+def finished_change_sets(spark: SparkSession, table: str) -> list[str]:
+    """Change-set folders of a table that finished writing, oldest first."""
     p, fs = _fs(spark, table)
     if not fs.exists(p):
-        return None
+        return []
+    jvm = spark.sparkContext._jvm
     done = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_VERSION):
-            ok = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")
-            if fs.exists(ok):
-                done.append(name)
-    return f"{table}/{max(done)}" if done else None
+        if (st.isDirectory() and name.startswith(_CHANGES) and name[1:].isdigit()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
+            done.append(f"{table}/{name}")
+    return sorted(done)
 
 
-def write_version(batch: DataFrame, table: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{table}/{_VERSION}{batch_id:012d}")
+def write_changes(batch: DataFrame, table: str, batch_id: int) -> None:
+    (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+     .write.mode("overwrite").parquet(f"{table}/{_CHANGES}{batch_id:012d}"))
 
 
-def read_current(spark: SparkSession, table: str, schema) -> DataFrame:
-    """The current result; empty when no batch has finished yet."""
-    path = latest_version(spark, table)
-    if path is None:
+def read_current(spark: SparkSession, table: str, schema, keys) -> DataFrame:
+    """The current result: the newest change of every key."""
+    paths = finished_change_sets(spark, table)
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    names = [f.name for f in schema.fields]
+    full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+    changes = spark.read.schema(full).parquet(*paths)
+    values = [n for n in names if n not in keys]
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), "_batch").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{n}").alias(n) for n in values]).select(*names)
 
 
 def run_to_end(spark: SparkSession, stream: DataFrame, table: str,
-               checkpoint: str, output_mode: str = "complete") -> None:
+               checkpoint: str) -> None:
     """Process all available input in micro-batches, then stop."""
     query = (stream.writeStream
-             .outputMode(output_mode)
+             .outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: write_version(df, table, bid))
+             .foreachBatch(lambda df, bid: write_changes(df, table, bid))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
