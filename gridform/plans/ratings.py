@@ -195,3 +195,11 @@ def penalty_validation(games: DataFrame, plays: DataFrame, season: int | None =
 def ridge_penalty_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge penalty chosen by next-week prediction error on the latest season."""
     return penalty_validation(read_games(spark, data_dir), read_plays(spark, data_dir))
+
+
+def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with missing offense, defense or location filled from the
+    five nearest rows of the same week's fit (Gower distance)."""
+    from gridform.operators.impute import knn_impute as impute
+    long = normalize_rates(spark, data_dir)
+    return impute(long, ("season", "week", "name"), ("offense", "defense", "location"))
