@@ -176,7 +176,7 @@ def _history_schema():
 
 def game_ratings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rating history of every season, partitioned by season."""
-    path = output_path(spark, HISTORY)
+    path = output_path(spark, HISTORY, data_dir)
     write_dataset(ratings_history(spark, data_dir), path)
     return read_dataset(spark, path, _history_schema()).select(*[n for n, _ in MERGED])
 
@@ -187,7 +187,7 @@ def refresh_season(spark: SparkSession, data_dir: str, season: int | None = None
     pages (the latest season by default), leaving other seasons as they
     are.  Only that season's partition is overwritten, so rerunning after
     a stop converges to the same history."""
-    path = output_path(spark, HISTORY)
+    path = output_path(spark, HISTORY, data_dir)
     if not _path_exists(spark, path):
         write_dataset(ratings_history(spark, data_dir), path)
     if season is None:

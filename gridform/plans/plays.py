@@ -222,4 +222,4 @@ def ingest_plays(plays: DataFrame) -> DataFrame:
 def plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw play feed, clean NaN, add season, publish by season."""
     out = ingest_plays(read_plays(spark, data_dir))
-    return publish(spark, out, "plays", partition_by="season")
+    return publish(spark, out, "plays", partition_by="season", source=data_dir)

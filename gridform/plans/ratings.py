@@ -30,7 +30,7 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     long = normalize_rates(spark, data_dir)
     wide = OP.ratings_wide_by_metric(OP.fit_long_table(long))
     out = OP.carry_forward(wide)
-    return publish(spark, out, "opp_adj", partition_by="season")
+    return publish(spark, out, "opp_adj", partition_by="season", source=data_dir)
 
 
 def _sides_with_model_week(games: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def game_info(spark: SparkSession, data_dir: str) -> DataFrame:
     out = build_game_info(read_games(spark, data_dir),
                           read_lines(spark, data_dir),
                           read_teams(spark, data_dir))
-    return publish(spark, out, "game_info", partition_by="season")
+    return publish(spark, out, "game_info", partition_by="season", source=data_dir)
 
 
 def lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

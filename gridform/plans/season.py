@@ -68,7 +68,7 @@ def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     # The statistics feed both the rows and their prior: compute them once.
     stats = materialize(team_game_stats(spark, data_dir))
     out = OP.with_week_zero_prior(stats).select(*stats.columns)
-    return publish(spark, out, "game_stats", partition_by="season")
+    return publish(spark, out, "game_stats", partition_by="season", source=data_dir)
 
 
 def prior_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +108,5 @@ def preseason_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                              read_plays(spark, data_dir),
                              read_returning(spark, data_dir),
                              read_talent(spark, data_dir))
-    return publish(spark, out, "preseason_stats", partition_by="season")
+    return publish(spark, out, "preseason_stats", partition_by="season",
+                   source=data_dir)

@@ -54,9 +54,20 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_WORK[key]
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """Where a published dataset lives under the shared folder."""
-    return f"{work_dir(spark)}/published/{name}"
+def source_tag(source: str) -> str:
+    """Short stable tag of an input location."""
+    import hashlib
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+
+
+def output_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Where a published dataset lives under the shared folder.
+
+    With ``source`` (the feed folder it is built from) each input gets its
+    own copy, so refreshing one season never mixes two inputs.
+    """
+    suffix = f"-{source_tag(source)}" if source else ""
+    return f"{work_dir(spark)}/published/{name}{suffix}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -35,12 +35,12 @@ def read_dataset(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str,
-            partition_by: str = "season") -> DataFrame:
+            partition_by: str = "season", source: str | None = None) -> DataFrame:
     """Write ``df`` as the published dataset ``name`` and read it back.
 
     Reading the written files back cuts the lineage, so later stages start
     from the stored dataset rather than recomputing it.
     """
-    path = output_path(spark, name)
+    path = output_path(spark, name, source)
     write_dataset(df, path, partition_by)
     return read_dataset(spark, path, df.schema).select(*df.columns)

@@ -21,6 +21,10 @@ from gridform.plans.plays import OFFENSE_GAME_EFFICIENCY
 from gridform.sources.schemas import BETTING_LINES, PLAYS
 from gridform.streaming import tables as TB
 
+# Version of the state and result layout of these streams; raise it when an
+# aggregation changes so that old checkpoints are not resumed.
+STATE_VERSION = 2
+
 
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str,
                      schema, max_files_per_trigger: int | None = None
@@ -74,7 +78,8 @@ def game_efficiency_stream(plays: DataFrame) -> DataFrame:
 def run_game_efficiency(spark: SparkSession, source_dir: str,
                         file_glob: str = "plays.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    root = TB.stream_root(spark, "live_game_efficiency", f"{source_dir}|{file_glob}")
+    root = TB.stream_root(spark, "live_game_efficiency", f"{source_dir}|{file_glob}",
+                          STATE_VERSION)
     stream = game_efficiency_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
     TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
@@ -113,7 +118,8 @@ def scoreboard_stream(plays: DataFrame) -> DataFrame:
 def run_scoreboard(spark: SparkSession, source_dir: str,
                    file_glob: str = "plays.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    root = TB.stream_root(spark, "live_scoreboard", f"{source_dir}|{file_glob}")
+    root = TB.stream_root(spark, "live_scoreboard", f"{source_dir}|{file_glob}",
+                          STATE_VERSION)
     stream = scoreboard_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
     TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
@@ -150,7 +156,8 @@ def preferred_line_stream(lines: DataFrame) -> DataFrame:
 def run_preferred_line(spark: SparkSession, source_dir: str,
                        file_glob: str = "betting_lines.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    root = TB.stream_root(spark, "live_preferred_line", f"{source_dir}|{file_glob}")
+    root = TB.stream_root(spark, "live_preferred_line", f"{source_dir}|{file_glob}",
+                          STATE_VERSION)
     stream = preferred_line_stream(read_feed_stream(
         spark, source_dir, file_glob, BETTING_LINES, max_files_per_trigger))
     TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")

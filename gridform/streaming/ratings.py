@@ -24,6 +24,8 @@ from gridform.sources.tables import read_games
 from gridform.streaming import tables as TB
 from gridform.streaming.live import read_feed_stream
 
+# Version of the delta and rating layout; raise it when they change.
+STATE_VERSION = 2
 RATINGS_COLUMNS = ["season", "week", "team", "side", "rating"]
 _DELTA = ("game_id bigint, offense_play string, defense_play string, "
           "epa_sum double, n bigint")
@@ -100,7 +102,8 @@ def run_weekly_ratings(spark: SparkSession, source_dir: str, games_dir: str,
                        file_glob: str = "plays.parquet",
                        max_files_per_trigger: int | None = None,
                        penalty: float = RG.DEFAULT_PENALTY) -> DataFrame:
-    root = TB.stream_root(spark, "weekly_ratings", f"{source_dir}|{file_glob}")
+    root = TB.stream_root(spark, "weekly_ratings", f"{source_dir}|{games_dir}|{file_glob}",
+                          STATE_VERSION)
     games = read_games(spark, games_dir)
     plays = read_feed_stream(spark, source_dir, file_glob, PLAYS, max_files_per_trigger)
     query = (plays.writeStream

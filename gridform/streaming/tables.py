@@ -21,14 +21,15 @@ from gridform.session import work_dir
 _CHANGES = "b"
 
 
-def stream_root(spark: SparkSession, name: str, source: str) -> str:
+def stream_root(spark: SparkSession, name: str, source: str, version: int = 1) -> str:
     """Folder of a stream's checkpoint and result table.
 
-    It is keyed by the source path so that different inputs never share a
-    checkpoint.
+    It is keyed by the source path, so different inputs never share a
+    checkpoint, and by the version of the stream's state layout, so a
+    changed aggregation never restarts from an incompatible checkpoint.
     """
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{name}-{tag}"
+    tag = hashlib.sha1(f"{name}|{version}|{source}".encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/streams/{name}-v{version}-{tag}"
 
 
 def _fs(spark: SparkSession, path: str):
