@@ -19,7 +19,6 @@ from gridform.operators import ratings as RT
 from gridform.operators import ridge as RG
 from gridform.operators import schedule as SCH
 from gridform.sources.schemas import PLAYS
-from gridform.sources.sinks import replace_partitions
 from gridform.sources.tables import read_games
 from gridform.streaming import tables as TB
 from gridform.streaming.live import read_feed_stream
