@@ -197,3 +197,15 @@ def test_section_title_and_week_codes(spark):
     assert got == {(1, 3): ("Ohio State", "14"), (1, 4): ("Ohio State", "B"),
                    (1, 5): ("Ohio State", "1"), (2, 2): ("UCLA", "12"),
                    (3, 1): (None, "1")}
+
+
+def test_feed_with_wrong_schema_is_rejected(spark, tmp_path):
+    from gridform.sources.tables import SchemaMismatch, read_feed
+    bad = spark.createDataFrame([(1, "x")], "variant long, school string")
+    bad.write.parquet(str(tmp_path / "team_aliases.parquet"))
+    with pytest.raises(SchemaMismatch, match="variant"):
+        read_feed(spark, str(tmp_path), "team_aliases")
+    short = spark.createDataFrame([("x",)], "variant string")
+    short.write.parquet(str(tmp_path / "teams.parquet"))
+    with pytest.raises(SchemaMismatch, match="missing"):
+        read_feed(spark, str(tmp_path), "teams")
