@@ -71,7 +71,7 @@ def section_rows(rows: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     numbered = kept.withColumn(
         "_section", F.sum(F.col("_title").cast("int")).over(order))
-    name = F.regexp_extract(cell(1), r"^(.*) 2", 1)
+    name = F.regexp_extract(cell(1), r"(?s)^(.*) 2", 1)
     numbered = numbered.withColumn(
         "_title_team", F.when(F.col("_title") & (name != ""), name))
     team = F.max("_title_team").over(Window.partitionBy("page_id", "_section"))

@@ -84,7 +84,7 @@ def sections(rows):
             else:
                 title = c[2] not in ("R", "L", "W")
             if title:
-                m = re.match(r"^(.*) 2", c[0] or "")
+                m = re.match(r"^(.*) 2", c[0] or "", re.S)
                 team = m.group(1) if m and m.group(1) != "" else None
                 continue
             if c[1] is None or c[1] == "Opponent":
