@@ -209,3 +209,18 @@ def test_feed_with_wrong_schema_is_rejected(spark, tmp_path):
     short.write.parquet(str(tmp_path / "teams.parquet"))
     with pytest.raises(SchemaMismatch, match="missing"):
         read_feed(spark, str(tmp_path), "teams")
+
+
+def test_publish_all_matches_separate_queries(spark, sf001):
+    from gridform.plans import pipeline, ratings, season
+    out = pipeline.publish_all(spark, sf001)
+    assert set(out) == {"game_info", "game_stats", "preseason_stats", "opp_adj", "fei_data"}
+    assert len(out["game_stats"].columns) == 93 and len(out["opp_adj"].columns) == 23
+    n_pre = out["preseason_stats"].count()
+    a = {(r.season, r.week, r.team): r.offense_EPA for r in out["opp_adj"].collect()}
+    assert season.preseason_stats(spark, sf001).count() == n_pre
+    b = {(r.season, r.week, r.team): r.offense_EPA
+         for r in ratings.opponent_adjusted_ratings(spark, sf001).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k], abs=1e-9)
