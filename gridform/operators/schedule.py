@@ -169,15 +169,21 @@ def preferred_line(lines: DataFrame, providers=PREFERRED_PROVIDERS
     )
 
 
-def home_bet(home_score: Column, away_score: Column, spread: Column) -> Column:
-    """Win, Lose or Push for the home side; unknown operands push."""
+def home_bet(home_score: Column, away_score: Column, spread: Column,
+             null_when_unsettled: bool = False) -> Column:
+    """Win, Lose or Push for the home side.
+
+    Unknown operands push, or give NULL with ``null_when_unsettled``.
+    """
     adj = home_score + spread
-    return (F.when(adj > away_score, "Win").when(adj < away_score, "Lose")
-            .otherwise("Push"))
+    bet = F.when(adj > away_score, "Win").when(adj < away_score, "Lose")
+    if null_when_unsettled:
+        return bet.when(adj == away_score, "Push")
+    return bet.otherwise("Push")
 
 
 def settle_spread(games: DataFrame, preferred: DataFrame,
-                  keys=("game_id",)) -> DataFrame:
+                  keys=("game_id",), null_when_unsettled: bool = False) -> DataFrame:
     """Every game with its preferred line settled against the quote score."""
     line = preferred.select(*keys, "spread", "home_score", "away_score",
                             "provider", "formatted_spread", "over_under")
@@ -188,7 +194,7 @@ def settle_spread(games: DataFrame, preferred: DataFrame,
         "result": F.col("home_score") - F.col("away_score"),
         "spread_home_pos": -F.col("spread"),
         "home_bet": home_bet(F.col("home_score"), F.col("away_score"),
-                             F.col("spread")),
+                             F.col("spread"), null_when_unsettled),
     })
 
 

@@ -106,6 +106,9 @@ def test_settle_spread(spark):
     got = {r.game_id: r.home_bet
            for r in SCH.settle_spread(g, SCH.preferred_line(lines)).collect()}
     assert got == {1: "Win", 2: "Push", 3: "Lose", 4: "Push", 5: "Push"}
+    strict = {r.game_id: r.home_bet for r in SCH.settle_spread(
+        g, SCH.preferred_line(lines), null_when_unsettled=True).collect()}
+    assert strict == {1: "Win", 2: "Push", 3: "Lose", 4: None, 5: None}
 
 
 def test_garbage_and_success_flags(spark):

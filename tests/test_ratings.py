@@ -86,8 +86,10 @@ def dense_solve(df: pd.DataFrame, penalty: float) -> dict:
     return {k: icpt + v for k, v in zip(names, beta)}
 
 
-def test_snapshots_match_dense_solve(spark, sf001):
-    games, plays = read_games(spark, sf001), read_plays(spark, sf001)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_snapshots_match_dense_solve(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    games, plays = read_games(spark, data_dir), read_plays(spark, data_dir)
     rows = Q.epa_stand_in_rows(games, plays).toPandas()
     got = Q.opponent_adjust_from(games, plays).toPandas()
     season = int(rows.season.min())
