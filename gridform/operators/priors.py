@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from gridform.functions.nulls import div
 from gridform.operators import plays as PL
+from gridform.session import materialize
 
 SPINE_COLUMNS = ("season", "week", "season_type", "game_id", "location",
                  "team", "opponent")
@@ -62,7 +63,8 @@ def team_game_stats(spine: DataFrame, plays: DataFrame,
                     mirror_special_teams: bool = False) -> DataFrame:
     """All 37 metrics for offense and defense plus six special-teams
     measures per team and game (93 columns)."""
-    eff = PL.game_efficiency(plays)
+    # Joined twice (own offense, opponent's offense): store it once.
+    eff = materialize(PL.game_efficiency(plays))
     st = PL.special_teams(plays)
     out = attach_sides(spine, eff, PL.METRICS, st, PL.SPECIAL_TEAMS,
                        mirror_special_teams)
@@ -111,8 +113,9 @@ def season_profile(season_eff: DataFrame, side_col: str, suffix: str
 
 
 def prior_season_profiles(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Offense and defense profiles, both rolled up from one set of cells."""
-    cells = PL.drive_cells(plays)
+    """Offense and defense profiles, both rolled up from one stored set of
+    drive cells."""
+    cells = materialize(PL.drive_cells(plays))
     off = PL.season_efficiency(None, "offense_play", cells)
     dfn = PL.season_efficiency(None, "defense_play", cells)
     return (season_profile(off, "offense_play", "offense"),

@@ -25,7 +25,7 @@ TEAM_GAME_EFFICIENCY = cols(
 
 def team_game_efficiency_from(games: DataFrame, plays: DataFrame) -> DataFrame:
     spine = SCH.team_game_spine(games)
-    eff = offense_efficiency_from_plays(plays)
+    eff = materialize(offense_efficiency_from_plays(plays))
     st = PL.special_teams(plays)
     out = OP.attach_sides(spine, eff, ("n", "epa_pp", "sr"), st, ("n_punts",))
     return typed(out, TEAM_GAME_EFFICIENCY)

@@ -71,14 +71,16 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used where a small intermediate feeds several branches of a plan (so it
-    is computed once) and where a lost executor should not force the
-    upstream play aggregations to be recomputed.
+    Used where an intermediate feeds several branches of a plan, so that it
+    is computed once (Spark does not always reuse the shuffle of identical
+    subplans), and where a lost executor should not force the upstream play
+    aggregations to be recomputed.  The columnar copy also lets each branch
+    read only the columns it needs.
     """
+    import uuid
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{work_dir(spark)}/rdd")
-    return df.checkpoint(eager=True)
+    path = f"{work_dir(spark)}/stage/{uuid.uuid4().hex}"
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
