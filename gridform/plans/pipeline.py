@@ -18,6 +18,7 @@ from gridform.operators import ratings as RT
 from gridform.operators import schedule as SCH
 from gridform.plans.pages import game_ratings_history
 from gridform.plans.schedule import build_game_info
+from gridform.session import staged
 from gridform.sources.sinks import publish
 from gridform.sources.tables import (read_games, read_lines, read_plays,
                                      read_returning, read_talent, read_teams)
@@ -25,6 +26,11 @@ from gridform.sources.tables import (read_games, read_lines, read_plays,
 
 def publish_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Publish game_info, game_stats, preseason_stats, opp_adj and fei_data."""
+    with staged(spark):
+        return _publish_all(spark, data_dir)
+
+
+def _publish_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     teams = read_teams(spark, data_dir)
     plays = read_plays(spark, data_dir)
     info = publish(spark, build_game_info(read_games(spark, data_dir),

@@ -12,7 +12,7 @@ from gridform.operators import ridge as RG
 from gridform.operators import schedule as SCH
 from gridform.plans.common import cols, typed
 from gridform.plans.season import team_game_stats
-from gridform.session import materialize
+from gridform.session import materialize, staged
 from gridform.sources.sinks import publish
 from gridform.sources.tables import read_games, read_lines, read_plays, read_teams
 
@@ -27,10 +27,11 @@ def normalize_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish weekly opponent-adjusted offense and defense ratings for the
     ten rates, with each team's last ratings carried into week 0."""
-    long = normalize_rates(spark, data_dir)
-    wide = OP.ratings_wide_by_metric(OP.fit_long_table(long))
-    out = OP.carry_forward(wide)
-    return publish(spark, out, "opp_adj", partition_by="season", source=data_dir)
+    with staged(spark):
+        long = normalize_rates(spark, data_dir)
+        wide = OP.ratings_wide_by_metric(OP.fit_long_table(long))
+        out = OP.carry_forward(wide)
+        return publish(spark, out, "opp_adj", partition_by="season", source=data_dir)
 
 
 def _sides_with_model_week(games: DataFrame) -> DataFrame:

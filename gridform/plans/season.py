@@ -11,7 +11,7 @@ from gridform.operators import schedule as SCH
 from gridform.plans.common import cols, typed
 from gridform.plans.plays import offense_efficiency_from_plays
 from gridform.plans.schedule import build_game_info
-from gridform.session import materialize
+from gridform.session import materialize, staged
 from gridform.sources.sinks import publish
 from gridform.sources.tables import (read_games, read_lines, read_plays,
                                      read_returning, read_talent, read_teams)
@@ -65,10 +65,12 @@ def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish team-game statistics plus next season's week-0 priors."""
-    # The statistics feed both the rows and their prior: compute them once.
-    stats = materialize(team_game_stats(spark, data_dir))
-    out = OP.with_week_zero_prior(stats).select(*stats.columns)
-    return publish(spark, out, "game_stats", partition_by="season", source=data_dir)
+    with staged(spark):
+        # The statistics feed both the rows and their prior: compute them once.
+        stats = materialize(team_game_stats(spark, data_dir))
+        out = OP.with_week_zero_prior(stats).select(*stats.columns)
+        return publish(spark, out, "game_stats", partition_by="season",
+                       source=data_dir)
 
 
 def prior_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +106,10 @@ def preseason_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def preseason_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish per season and team: last season's profiles, returning
     usage and talent."""
-    out = OP.preseason_table(_game_info_spine(spark, data_dir),
-                             read_plays(spark, data_dir),
-                             read_returning(spark, data_dir),
-                             read_talent(spark, data_dir))
-    return publish(spark, out, "preseason_stats", partition_by="season",
-                   source=data_dir)
+    with staged(spark):
+        out = OP.preseason_table(_game_info_spine(spark, data_dir),
+                                 read_plays(spark, data_dir),
+                                 read_returning(spark, data_dir),
+                                 read_talent(spark, data_dir))
+        return publish(spark, out, "preseason_stats", partition_by="season",
+                       source=data_dir)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +72,9 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
     return f"{work_dir(spark)}/published/{name}{suffix}"
 
 
+_STAGED: list[str] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -79,8 +84,27 @@ def materialize(df: DataFrame) -> DataFrame:
     aggregations to be recomputed.  The columnar copy also lets each branch
     read only the columns it needs.
     """
-    import uuid
     spark = df.sparkSession
     path = f"{work_dir(spark)}/stage/{uuid.uuid4().hex}"
     df.write.mode("error").parquet(path)
+    _STAGED.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(spark: SparkSession):
+    """Remove the stage tables written inside the block when it ends.
+
+    For blocks whose result no longer reads them, such as a publish that
+    returns the stored dataset.
+    """
+    start = len(_STAGED)
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in _STAGED[start:]:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        del _STAGED[start:]
