@@ -242,6 +242,21 @@ def season_efficiency(plays: DataFrame, side: str = "offense_play",
     return rollup_drives(merge_cells(cells, keys), keys, with_week=False)
 
 
+def season_units(cells: DataFrame) -> DataFrame:
+    """The 37 metrics per season, unit (offense or defense) and team.
+
+    Each drive cell is emitted once for its offense and once for its
+    defense, so both grains come from one pass over the cells and one
+    roll-up keyed by (season, unit, team).
+    """
+    both = cells.select("*", F.inline(F.array(
+        F.struct(F.lit("offense").alias("unit"), F.col("offense_play").alias("team")),
+        F.struct(F.lit("defense").alias("unit"), F.col("defense_play").alias("team")),
+    )))
+    keys = ("season", "unit", "team")
+    return rollup_drives(merge_cells(both, keys), keys, with_week=False)
+
+
 def drive_attribution(plays: DataFrame) -> DataFrame:
     """Start, end, yards and touchdown of each drive, credited once, from
     its first non-garbage scrimmage play."""

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from gridform.functions.nulls import div
 from gridform.operators import plays as PL
-from gridform.session import materialize
 
 SPINE_COLUMNS = ("season", "week", "season_type", "game_id", "location",
                  "team", "opponent")
@@ -21,39 +20,47 @@ PROFILE_METRICS = (
 )
 
 
-def _side_metrics(eff: DataFrame, metrics, suffix: str, team_col: str,
-                  opp_col: str) -> DataFrame:
-    return eff.select(
-        "game_id",
-        F.col(team_col).alias("team"), F.col(opp_col).alias("opponent"),
-        *[F.col(m).alias(f"{m}{suffix}") for m in metrics],
-    )
-
-
 def attach_sides(spine: DataFrame, eff: DataFrame, metrics,
                  special: DataFrame | None = None, special_metrics=(),
                  mirror_special_teams: bool = False) -> DataFrame:
     """A team's own offense as ``_off`` and its opponent's as ``_def``.
 
-    Special-teams figures join with the same keys twice, so ``_def``
-    repeats ``_off`` unless ``mirror_special_teams`` asks for the
+    Each game-side row is emitted twice (for its offense, as ``_off``, and
+    for its defense, as ``_def``) and pivoted into one row per game, team
+    and opponent, so the side metrics are read once and joined to the
+    spine once.  Special-teams figures join with the same keys twice, so
+    ``_def`` repeats ``_off`` unless ``mirror_special_teams`` asks for the
     opponent's figures.
     """
     keys = ["game_id", "team", "opponent"]
-    out = (spine
-           .join(_side_metrics(eff, metrics, "_off", "offense_play",
-                               "defense_play"), keys, "left")
-           .join(_side_metrics(eff, metrics, "_def", "defense_play",
-                               "offense_play"), keys, "left"))
+
+    def two_roles(df, cols):
+        def role(own, team, opp):
+            return F.struct(F.lit(own).alias("_own"), F.col(team).alias("team"),
+                            F.col(opp).alias("opponent"),
+                            *[F.col(m).alias(m) for m in cols])
+        return df.select("game_id", F.inline(F.array(
+            role(True, "offense_play", "defense_play"),
+            role(False, "defense_play", "offense_play"))))
+
+    def pivot(df, cols, def_cols=True):
+        aggs = [F.max(F.when(F.col("_own"), F.col(m))).alias(f"{m}_off") for m in cols]
+        if def_cols:
+            aggs += [F.max(F.when(~F.col("_own"), F.col(m))).alias(f"{m}_def")
+                     for m in cols]
+        return df.groupBy(*keys).agg(*aggs)
+
+    out = spine.join(pivot(two_roles(eff, metrics), metrics), keys, "left")
     if special is not None:
-        out = out.join(_side_metrics(special, special_metrics, "_off",
-                                     "offense_play", "defense_play"),
-                       keys, "left")
         if mirror_special_teams:
-            out = out.join(_side_metrics(special, special_metrics, "_def",
-                                         "defense_play", "offense_play"),
-                           keys, "left")
+            st = pivot(two_roles(special, special_metrics), special_metrics)
         else:
+            st = special.select(
+                "game_id", F.col("offense_play").alias("team"),
+                F.col("defense_play").alias("opponent"),
+                *[F.col(m).alias(f"{m}_off") for m in special_metrics])
+        out = out.join(st, keys, "left")
+        if not mirror_special_teams:
             out = out.withColumns({f"{m}_def": F.col(f"{m}_off")
                                    for m in special_metrics})
     return out
@@ -63,8 +70,7 @@ def team_game_stats(spine: DataFrame, plays: DataFrame,
                     mirror_special_teams: bool = False) -> DataFrame:
     """All 37 metrics for offense and defense plus six special-teams
     measures per team and game (93 columns)."""
-    # Joined twice (own offense, opponent's offense): store it once.
-    eff = materialize(PL.game_efficiency(plays))
+    eff = PL.game_efficiency(plays)
     st = PL.special_teams(plays)
     out = attach_sides(spine, eff, PL.METRICS, st, PL.SPECIAL_TEAMS,
                        mirror_special_teams)
@@ -100,26 +106,22 @@ def with_week_zero_prior(stats: DataFrame) -> DataFrame:
     return stats.unionByName(prior, allowMissingColumns=True)
 
 
-def season_profile(season_eff: DataFrame, side_col: str, suffix: str
-                   ) -> DataFrame:
-    """Last season's 16 profile metrics of a team, keyed by next season."""
-    prof = season_eff.withColumn(
-        "rush_rate", div("n_rush", F.col("n_rush") + F.col("n_pass")))
-    return prof.select(
-        (F.col("season") + 1).cast("int").alias("season"),
-        F.col(side_col).alias("team"),
-        *[F.col(m).alias(f"last_season_{m}_{suffix}") for m in PROFILE_METRICS],
-    )
+def prior_season_profiles(plays: DataFrame) -> DataFrame:
+    """Per next season and team: last season's 16 offense and 16 defense
+    profile metrics, ``last_season_<metric>_offense`` / ``_defense``.
 
-
-def prior_season_profiles(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Offense and defense profiles, both rolled up from one stored set of
-    drive cells."""
-    cells = materialize(PL.drive_cells(plays))
-    off = PL.season_efficiency(None, "offense_play", cells)
-    dfn = PL.season_efficiency(None, "defense_play", cells)
-    return (season_profile(off, "offense_play", "offense"),
-            season_profile(dfn, "defense_play", "defense"))
+    Both units roll up in one pass (``season_units``) and are pivoted into
+    one row per team-season.
+    """
+    units = PL.season_units(PL.drive_cells(plays)).withColumn(
+        "rush_rate", div("n_rush", F.col("n_rush") + F.col("n_pass")))
+    aggs = []
+    for unit in ("offense", "defense"):
+        for m in PROFILE_METRICS:
+            aggs.append(F.max(F.when(F.col("unit") == unit, F.col(m)))
+                        .alias(f"last_season_{m}_{unit}"))
+    prof = units.groupBy("season", "team").agg(*aggs)
+    return prof.withColumn("season", (F.col("season") + 1).cast("int"))
 
 
 def usage_columns(returning: DataFrame) -> DataFrame:
@@ -133,11 +135,10 @@ def preseason_table(spine: DataFrame, plays: DataFrame, returning: DataFrame,
                     talent: DataFrame) -> DataFrame:
     """Team-seasons of the spine with both profiles, usage and talent."""
     teams = spine.select("season", "team").distinct()
-    off, dfn = prior_season_profiles(plays)
+    profiles = prior_season_profiles(plays)
     tal = talent.select(F.col("year").alias("season"),
                         F.col("school").alias("team"),
                         *[c for c in talent.columns if c not in ("year", "school")])
-    return (teams.join(off, ["season", "team"], "left")
-            .join(dfn, ["season", "team"], "left")
+    return (teams.join(profiles, ["season", "team"], "left")
             .join(usage_columns(returning), ["season", "team"], "left")
             .join(tal, ["season", "team"], "left"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridform.functions.nulls import div, nan_to_null
 from gridform.operators import plays as OP
 from gridform.plans.common import cols, typed
-from gridform.session import materialize
 from gridform.sources.sinks import publish
 from gridform.sources.tables import read_plays
 
@@ -120,19 +119,10 @@ def season_efficiency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 37 metrics per season and offense and per season and defense.
 
     ``unit`` tells the grain (offense or defense) and ``team`` the team.
-    Both grains roll up from one stored set of drive cells.
+    Both grains roll up in one pass over one set of drive cells.
     """
-    cells = materialize(OP.drive_cells(read_plays(spark, data_dir)))
-    off = OP.season_efficiency(None, "offense_play", cells)
-    dfn = OP.season_efficiency(None, "defense_play", cells)
-    metrics = list(OP.METRICS)
-    return (
-        off.select("season", F.lit("offense").alias("unit"),
-                   F.col("offense_play").alias("team"), *metrics)
-        .unionByName(
-            dfn.select("season", F.lit("defense").alias("unit"),
-                       F.col("defense_play").alias("team"), *metrics))
-    )
+    cells = OP.drive_cells(read_plays(spark, data_dir))
+    return OP.season_units(cells).select("season", "unit", "team", *OP.METRICS)
 
 
 def garbage_share_by_team_season(spark: SparkSession, data_dir: str

@@ -25,7 +25,7 @@ TEAM_GAME_EFFICIENCY = cols(
 
 def team_game_efficiency_from(games: DataFrame, plays: DataFrame) -> DataFrame:
     spine = SCH.team_game_spine(games)
-    eff = materialize(offense_efficiency_from_plays(plays))
+    eff = offense_efficiency_from_plays(plays)
     st = PL.special_teams(plays)
     out = OP.attach_sides(spine, eff, ("n", "epa_pp", "sr"), st, ("n_punts",))
     return typed(out, TEAM_GAME_EFFICIENCY)
@@ -76,8 +76,7 @@ def game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season and team: the previous season's offense and defense
     profiles (16 metrics each), from competitive plays."""
-    off, dfn = OP.prior_season_profiles(read_plays(spark, data_dir))
-    return off.join(dfn, ["season", "team"], "full")
+    return OP.prior_season_profiles(read_plays(spark, data_dir))
 
 
 def returning_usage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
