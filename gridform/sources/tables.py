@@ -38,12 +38,31 @@ def check_schema(found: T.StructType, declared: T.StructType,
         raise SchemaMismatch(f"{name}: {'; '.join(wrong)}")
 
 
+_CHECKED: set[tuple] = set()
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    """Path, size and modification time of a feed (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getFileStatus(p)
+    return (path, st.getLen(), st.getModificationTime())
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str,
               schema: T.StructType | None = None) -> DataFrame:
-    """Read one feed with its declared schema, failing on a mismatch."""
+    """Read one feed with its declared schema, failing on a mismatch.
+
+    Reading a stored schema costs a small Spark job, so a feed that passed
+    the check is not checked again until it changes.
+    """
     declared = schema if schema is not None else FEEDS[name]
     path = feed_path(data_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    key = (_stamp(spark, path), declared.json())
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 
