@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.functions.nulls import div
+from gridform.functions.numbers import decimal_text
 from gridform.operators import schedule as OP
 from gridform.plans.common import cols, typed
 from gridform.sources.sinks import publish
@@ -232,3 +233,33 @@ def spread_error_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
         "season int, season_type string, n_games bigint, mean_error double, "
         "mean_abs_error double, rmse double, home_cover_share double, "
         "home_loss_share double, push_share double"))
+
+
+def line_movement_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far spreads and totals moved from open to close, per season and
+    provider.
+
+    Distinct quotes (repeated rows count once) whose opening and closing
+    spread both parse: ``n_spreads``, mean absolute move, share that moved,
+    and share that moved toward the home side (the spread fell).  Totals
+    likewise with ``n_totals`` and their mean absolute move.
+    """
+    lines = read_lines(spark, data_dir).dropDuplicates(["game_id", "line_seq"])
+    moves = lines.select(
+        "season", "provider",
+        (decimal_text("spread") - decimal_text("spread_open")).alias("d_spread"),
+        (decimal_text("over_under") - decimal_text("over_under_open")).alias("d_total"))
+    agg = moves.groupBy("season", "provider").agg(
+        F.count("d_spread").alias("n_spreads"),
+        F.avg(F.abs("d_spread")).alias("mean_abs_spread_move"),
+        F.avg(F.when(F.col("d_spread").isNotNull(),
+                     F.when(F.col("d_spread") != 0, 1.0).otherwise(0.0))).alias("moved_share"),
+        F.avg(F.when(F.col("d_spread").isNotNull(),
+                     F.when(F.col("d_spread") < 0, 1.0).otherwise(0.0))).alias("toward_home_share"),
+        F.count("d_total").alias("n_totals"),
+        F.avg(F.abs("d_total")).alias("mean_abs_total_move"),
+    )
+    return typed(agg, cols(
+        "season int, provider string, n_spreads bigint, "
+        "mean_abs_spread_move double, moved_share double, "
+        "toward_home_share double, n_totals bigint, mean_abs_total_move double"))
