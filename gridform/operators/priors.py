@@ -43,12 +43,10 @@ def attach_sides(spine: DataFrame, eff: DataFrame, metrics,
             role(True, "offense_play", "defense_play"),
             role(False, "defense_play", "offense_play"))))
 
-    def pivot(df, cols, def_cols=True):
-        aggs = [F.max(F.when(F.col("_own"), F.col(m))).alias(f"{m}_off") for m in cols]
-        if def_cols:
-            aggs += [F.max(F.when(~F.col("_own"), F.col(m))).alias(f"{m}_def")
-                     for m in cols]
-        return df.groupBy(*keys).agg(*aggs)
+    def pivot(df, cols):
+        return df.groupBy(*keys).agg(
+            *[F.max(F.when(F.col("_own"), F.col(m))).alias(f"{m}_off") for m in cols],
+            *[F.max(F.when(~F.col("_own"), F.col(m))).alias(f"{m}_def") for m in cols])
 
     out = spine.join(pivot(two_roles(eff, metrics), metrics), keys, "left")
     if special is not None:

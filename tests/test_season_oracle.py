@@ -65,3 +65,19 @@ def test_preseason_stats_first_season_has_no_profile(spark, sf001):
     assert rows.count() > 0
     assert rows.where("last_season_EPApp_offense IS NOT NULL").count() == 0
     assert "usage" in df.columns and "talent" in df.columns
+
+
+def test_mirrored_special_teams(spark, sf001):
+    from gridform.operators import priors as PR
+    from gridform.operators import schedule as SCH
+    from gridform.sources.tables import read_games, read_plays
+    spine = SCH.team_game_spine(read_games(spark, sf001))
+    df = PR.team_game_stats(spine, read_plays(spark, sf001), mirror_special_teams=True)
+    a, b = df.alias("a"), df.alias("b")
+    joined = a.join(b, (F.col("a.game_id") == F.col("b.game_id"))
+                    & (F.col("a.team") == F.col("b.opponent"))
+                    & (F.col("a.opponent") == F.col("b.team")))
+    assert joined.count() > 0
+    bad = joined.where(" OR ".join(
+        f"NOT (a.{m}_def <=> b.{m}_off)" for m in PL.SPECIAL_TEAMS)).count()
+    assert bad == 0
