@@ -172,35 +172,49 @@ def home_margin_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season: games with plays and quotes, canceled games, and feed
-    rows that point to no game."""
-    games = read_games(spark, data_dir)
-    play_games = (read_plays(spark, data_dir)
-                  .select(F.col("year").alias("season"), "game_id").distinct())
-    quote_games = read_lines(spark, data_dir).select("season", "game_id").distinct()
-    game_ids = games.select("game_id")
-
-    def has(feed, flag):
-        return feed.select("game_id").distinct().withColumn(flag, F.lit(1))
-
-    per_game = (games.select("game_id", "season", "home_points", "away_points")
-                .join(has(play_games, "has_plays"), "game_id", "left")
-                .join(has(quote_games, "has_quotes"), "game_id", "left"))
-    counts = per_game.groupBy("season").agg(
-        F.count(F.lit(1)).alias("n_games"),
-        F.count(F.when(F.col("home_points").isNull()
-                       | F.col("away_points").isNull(), 1)).alias("n_no_score"),
-        F.count("has_plays").alias("n_with_plays"),
-        F.count("has_quotes").alias("n_with_quotes"),
-    )
-
-    def orphans(feed, name):
-        return (feed.join(game_ids, "game_id", "left_anti")
-                .groupBy("season").agg(F.count(F.lit(1)).alias(name)))
+    rows that point to no game.
 
-    out = (counts.join(orphans(play_games, "orphan_play_games"), "season", "left")
-           .join(orphans(quote_games, "orphan_quote_games"), "season", "left")
-           .fillna(0, ["orphan_play_games", "orphan_quote_games"]))
-    return typed(out, cols(
+    Each feed is scanned once and reduced to one row per game id with the
+    seasons it names; one full outer join on ``game_id`` lines them up with
+    the schedule, and every joined row contributes its counts to its
+    season(s) in a single aggregation.
+    """
+    games = read_games(spark, data_dir).select(
+        "game_id", "season",
+        (F.col("home_points").isNull() | F.col("away_points").isNull()).alias("no_score"))
+    play_ids = read_plays(spark, data_dir).groupBy("game_id").agg(
+        F.collect_set("year").alias("play_seasons"))
+    quote_ids = read_lines(spark, data_dir).groupBy("game_id").agg(
+        F.collect_set("season").alias("quote_seasons"))
+    joined = (games.join(play_ids, "game_id", "full")
+              .join(quote_ids, "game_id", "full"))
+    scheduled = F.col("season").isNotNull()
+
+    def part(season, games_n, no_score, plays_n, quotes_n, orphan_p, orphan_q):
+        return F.struct(season.cast("int").alias("s"), games_n.alias("g"),
+                        no_score.alias("ns"), plays_n.alias("wp"), quotes_n.alias("wq"),
+                        orphan_p.alias("op"), orphan_q.alias("oq"))
+
+    zero, one = F.lit(0), F.lit(1)
+    own = F.when(scheduled, F.array(part(
+        F.col("season"), one, F.col("no_score").cast("int"),
+        F.col("play_seasons").isNotNull().cast("int"),
+        F.col("quote_seasons").isNotNull().cast("int"), zero, zero)))
+    orphan_plays = F.when(~scheduled & F.col("play_seasons").isNotNull(), F.transform(
+        "play_seasons", lambda y: part(y, zero, zero, zero, zero, one, zero)))
+    orphan_quotes = F.when(~scheduled & F.col("quote_seasons").isNotNull(), F.transform(
+        "quote_seasons", lambda y: part(y, zero, zero, zero, zero, zero, one)))
+    empty = F.array().cast(
+        "array<struct<s:int,g:int,ns:int,wp:int,wq:int,op:int,oq:int>>")
+    rows = joined.select(F.inline(F.concat(
+        F.coalesce(own, empty), F.coalesce(orphan_plays, empty),
+        F.coalesce(orphan_quotes, empty))))
+    agg = rows.groupBy(F.col("s").alias("season")).agg(
+        F.sum("g").alias("n_games"), F.sum("ns").alias("n_no_score"),
+        F.sum("wp").alias("n_with_plays"), F.sum("wq").alias("n_with_quotes"),
+        F.sum("op").alias("orphan_play_games"), F.sum("oq").alias("orphan_quote_games"),
+    ).where(F.col("n_games") > 0)
+    return typed(agg, cols(
         "season int, n_games bigint, n_no_score bigint, n_with_plays bigint, "
         "n_with_quotes bigint, orphan_play_games bigint, "
         "orphan_quote_games bigint"))
