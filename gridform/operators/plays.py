@@ -12,7 +12,7 @@ cells.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.functions import flags as FL
@@ -77,9 +77,18 @@ def candidate_plays(plays: DataFrame) -> DataFrame:
 def competitive_plays(plays: DataFrame, keys=GAME_SIDE) -> DataFrame:
     """Non-garbage scrimmage plays with their group's garbage share and count.
 
-    A group whose candidates are all garbage yields no row.
+    A group whose candidates are all garbage yields no row.  Groups within
+    one game are small, so the shares come from a window over each group in
+    the same pass; wider groups (a team's season) aggregate the shares and
+    join them back instead, so a busy team never fills one window.
     """
     cand = candidate_plays(plays)
+    if "game_id" in keys:
+        w = Window.partitionBy(*keys)
+        return cand.withColumns({
+            "garbage_rate": F.avg("garbage").over(w),
+            "n_garbage": F.sum("garbage").over(w),
+        }).where(F.col("garbage") == 0)
     shares = cand.groupBy(*keys).agg(
         F.avg("garbage").alias("garbage_rate"),
         F.sum("garbage").alias("n_garbage"),

@@ -158,7 +158,8 @@ def penalty_validation(games: DataFrame, plays: DataFrame, season: int | None =
     rows = epa_stand_in_rows(games, plays)
     if season is None:
         season = rows.agg(F.max("season")).first()[0]
-    rows = rows.where(F.col("season") == season)
+    # Fitted and predicted from: store the season's rows once.
+    rows = materialize(rows.where(F.col("season") == season))
     last = OP.season_last_week(rows)
     cells = RG.ridge_cells(rows, ("season", "name", "week"))
     snaps = RG.expand_to_snapshots(cells, last, ("season", "name", "week"))
