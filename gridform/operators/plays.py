@@ -100,14 +100,22 @@ _STRICT = ("intercep", "pbreak", "tfl", "fumb", "turnover", "first_down",
            "yards_gained")
 
 
-def drive_cells(plays: DataFrame) -> DataFrame:
+def drive_cells(plays: DataFrame, special: bool = False) -> DataFrame:
     """Reduce scrimmage plays to one row per season, game side and drive.
 
     Counts and sums cover the non-garbage plays; ``n_cand`` and
     ``n_garbage`` count all candidates so that garbage shares stay exact.
+    With ``special`` every play is read (not only scrimmage plays) and the
+    cells also carry punt and field-goal sums, so one scan of the plays
+    serves both the efficiency metrics and special teams.
     """
-    cand = candidate_plays(plays).withColumn("season", F.col("year"))
-    kept = F.col("garbage") == 0
+    if special:
+        cand = play_flags(plays).withColumn("season", F.col("year"))
+        is_cand = is_candidate()
+    else:
+        cand = candidate_plays(plays).withColumn("season", F.col("year"))
+        is_cand = F.lit(True)
+    kept = is_cand & (F.col("garbage") == 0)
 
     def k(c):
         return F.when(kept, c)
@@ -120,8 +128,8 @@ def drive_cells(plays: DataFrame) -> DataFrame:
         F.col("drive_result").alias("result"),
     )
     aggs = [
-        F.count(F.lit(1)).alias("n_cand"),
-        F.sum("garbage").alias("n_garbage"),
+        F.count(F.when(is_cand, 1)).alias("n_cand"),
+        F.sum(F.when(is_cand, F.col("garbage"))).alias("n_garbage"),
         F.count(k(F.lit(1))).alias("n"),
         F.min(k(F.col("week"))).alias("week"),
         F.sum(k(epa)).alias("epa_sum"),
@@ -149,6 +157,18 @@ def drive_cells(plays: DataFrame) -> DataFrame:
     for c in _STRICT:
         aggs.append(F.sum(k(F.col(c))).alias(f"{c}_sum"))
         aggs.append(F.count(k(F.when(F.col(c).isNull(), 1))).alias(f"{c}_nulls"))
+    if special:
+        punt, fg = F.col("punt") == 1, _fg_row()
+        prob = nan_to_null("fg_make_prob")
+        aggs += [
+            F.count(F.when(punt, 1)).alias("st_punts"),
+            F.sum(F.when(punt, nan_to_null("SHARP_RERUN"))).alias("st_sharp"),
+            F.sum(F.when(punt, F.col("EPA"))).alias("st_epa"),
+            F.count(F.when(fg, 1)).alias("st_fg_att"),
+            F.count(F.when(fg & F.col("play_type").contains("Good"), 1)).alias("st_fg_make"),
+            F.sum(F.when(fg, prob)).alias("st_prob"),
+            F.count(F.when(fg & prob.isNull(), 1)).alias("st_prob_nulls"),
+        ]
     return cand.groupBy("season", *GAME_SIDE, "drive_id").agg(*aggs)
 
 
@@ -173,9 +193,15 @@ def merge_cells(cells: DataFrame, keys) -> DataFrame:
     )
 
 
-def rollup_drives(drives: DataFrame, keys, with_week: bool = True
-                  ) -> DataFrame:
-    """The 37 efficiency metrics per group from its drive rows."""
+def rollup_drives(drives: DataFrame, keys, with_week: bool = True,
+                  special: bool = False) -> DataFrame:
+    """The 37 efficiency metrics per group from its drive rows.
+
+    With ``special`` (cells built with ``special=True``) the six
+    special-teams measures come along; groups with kicks but no competitive
+    play are kept with NULL efficiency metrics, and groups without punt or
+    field goal get NULL special-teams measures.
+    """
     def s(c):
         return F.sum(c)
 
@@ -213,7 +239,13 @@ def rollup_drives(drives: DataFrame, keys, with_week: bool = True
         F.coalesce(F.sum(start), F.lit(0)).alias("available_yards"),
         F.coalesce(F.sum(start - end), F.lit(0)).alias("drive_yards"),
         F.coalesce(s("penalty"), F.lit(0)).alias("penalty"),
-    ).where(F.col("n") > 0)
+        *(_special_sums() if special else []),
+    )
+    if special:
+        kicks = (F.col("n_punts") + F.col("n_fg_att")) > 0
+        agg = agg.where((F.col("n") > 0) | kicks)
+    else:
+        agg = agg.where(F.col("n") > 0)
     n = F.col("n")
     havoc_tot = (F.col("intercep") + F.col("pbreak") + F.col("tfl")
                  + F.col("fumb"))
@@ -235,12 +267,34 @@ def rollup_drives(drives: DataFrame, keys, with_week: bool = True
         "garbage_rate": div("n_garbage", "n_cand"),
     })
     lead = list(keys) + (["week"] if with_week else [])
-    return out.select(*lead, *METRICS, *HAVOC_PARTS, "n_cand")
+    out = out.select(*lead, *METRICS, *HAVOC_PARTS, "n_cand",
+                     *(SPECIAL_TEAMS if special else []))
+    if special:
+        has_plays = F.col("n") > 0
+        kicks = (F.col("n_punts") + F.col("n_fg_att")) > 0
+        out = out.withColumns(
+            {**{m: F.when(has_plays, F.col(m)) for m in METRICS},
+             **{m: F.when(kicks, F.col(m)) for m in SPECIAL_TEAMS}})
+    return out
+
+
+def _special_sums():
+    return [
+        F.sum("st_punts").alias("n_punts"),
+        F.coalesce(F.sum("st_sharp"), F.lit(0.0)).alias("SHARP_RERUN_tot"),
+        F.coalesce(F.sum("st_epa"), F.lit(0.0)).alias("epa_punts"),
+        F.sum("st_fg_att").alias("n_fg_att"),
+        F.sum("st_fg_make").alias("n_fg_make"),
+        F.coalesce(F.when(F.sum("st_prob_nulls") == 0, F.sum("st_prob")),
+                   F.lit(0.0)).alias("exp_fg_make"),
+    ]
 
 
-def game_efficiency(plays: DataFrame) -> DataFrame:
-    """The 37 metrics per game side (game, offense, defense) and its week."""
-    return rollup_drives(drive_cells(plays), ("season",) + GAME_SIDE)
+def game_efficiency(plays: DataFrame, special: bool = False) -> DataFrame:
+    """The 37 metrics per game side (game, offense, defense) and its week;
+    with ``special`` also the six special-teams measures, from one scan."""
+    return rollup_drives(drive_cells(plays, special), ("season",) + GAME_SIDE,
+                         special=special)
 
 
 def season_efficiency(plays: DataFrame, side: str = "offense_play",

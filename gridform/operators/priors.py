@@ -20,57 +20,43 @@ PROFILE_METRICS = (
 )
 
 
-def attach_sides(spine: DataFrame, eff: DataFrame, metrics,
-                 special: DataFrame | None = None, special_metrics=(),
+def attach_sides(spine: DataFrame, sides: DataFrame, metrics, special_metrics=(),
                  mirror_special_teams: bool = False) -> DataFrame:
     """A team's own offense as ``_off`` and its opponent's as ``_def``.
 
-    Each game-side row is emitted twice (for its offense, as ``_off``, and
-    for its defense, as ``_def``) and pivoted into one row per game, team
-    and opponent, so the side metrics are read once and joined to the
-    spine once.  Special-teams figures join with the same keys twice, so
-    ``_def`` repeats ``_off`` unless ``mirror_special_teams`` asks for the
-    opponent's figures.
+    ``sides`` holds one row per game side (game, offense, defense).  Each
+    row is emitted twice (for its offense, as ``_off``, and for its
+    defense, as ``_def``) and pivoted into one row per game, team and
+    opponent, so the side table is read once and joined to the spine once.
+    Special-teams measures are the team's own on both sides (``_def``
+    repeats ``_off``) unless ``mirror_special_teams`` asks for the
+    opponent's.
     """
     keys = ["game_id", "team", "opponent"]
+    cols = list(metrics) + list(special_metrics)
 
-    def two_roles(df, cols):
-        def role(own, team, opp):
-            return F.struct(F.lit(own).alias("_own"), F.col(team).alias("team"),
-                            F.col(opp).alias("opponent"),
-                            *[F.col(m).alias(m) for m in cols])
-        return df.select("game_id", F.inline(F.array(
-            role(True, "offense_play", "defense_play"),
-            role(False, "defense_play", "offense_play"))))
-
-    def pivot(df, cols):
-        return df.groupBy(*keys).agg(
-            *[F.max(F.when(F.col("_own"), F.col(m))).alias(f"{m}_off") for m in cols],
-            *[F.max(F.when(~F.col("_own"), F.col(m))).alias(f"{m}_def") for m in cols])
-
-    out = spine.join(pivot(two_roles(eff, metrics), metrics), keys, "left")
-    if special is not None:
-        if mirror_special_teams:
-            st = pivot(two_roles(special, special_metrics), special_metrics)
-        else:
-            st = special.select(
-                "game_id", F.col("offense_play").alias("team"),
-                F.col("defense_play").alias("opponent"),
-                *[F.col(m).alias(f"{m}_off") for m in special_metrics])
-        out = out.join(st, keys, "left")
-        if not mirror_special_teams:
-            out = out.withColumns({f"{m}_def": F.col(f"{m}_off")
-                                   for m in special_metrics})
-    return out
+    def role(own, team, opp):
+        return F.struct(F.lit(own).alias("_own"), F.col(team).alias("team"),
+                        F.col(opp).alias("opponent"),
+                        *[F.col(m).alias(m) for m in cols])
+
+    both = sides.select("game_id", F.inline(F.array(
+        role(True, "offense_play", "defense_play"),
+        role(False, "defense_play", "offense_play"))))
+    own, other = F.col("_own"), ~F.col("_own")
+    aggs = ([F.max(F.when(own, F.col(m))).alias(f"{m}_off") for m in cols]
+            + [F.max(F.when(other, F.col(m))).alias(f"{m}_def") for m in metrics]
+            + [F.max(F.when(other if mirror_special_teams else own, F.col(m)))
+               .alias(f"{m}_def") for m in special_metrics])
+    return spine.join(both.groupBy(*keys).agg(*aggs), keys, "left")
 
 
 def team_game_stats(spine: DataFrame, plays: DataFrame,
                     mirror_special_teams: bool = False) -> DataFrame:
     """All 37 metrics for offense and defense plus six special-teams
     measures per team and game (93 columns)."""
-    eff = PL.game_efficiency(plays)
-    st = PL.special_teams(plays)
-    out = attach_sides(spine, eff, PL.METRICS, st, PL.SPECIAL_TEAMS,
+    sides = PL.game_efficiency(plays, special=True)
+    out = attach_sides(spine, sides, PL.METRICS, PL.SPECIAL_TEAMS,
                        mirror_special_teams)
     metric_cols = ([f"{m}_off" for m in PL.METRICS]
                    + [f"{m}_def" for m in PL.METRICS]

@@ -9,7 +9,6 @@ from gridform.operators import plays as PL
 from gridform.operators import priors as OP
 from gridform.operators import schedule as SCH
 from gridform.plans.common import cols, typed
-from gridform.plans.plays import offense_efficiency_from_plays
 from gridform.plans.schedule import build_game_info
 from gridform.session import materialize, staged
 from gridform.sources.sinks import publish
@@ -25,9 +24,8 @@ TEAM_GAME_EFFICIENCY = cols(
 
 def team_game_efficiency_from(games: DataFrame, plays: DataFrame) -> DataFrame:
     spine = SCH.team_game_spine(games)
-    eff = offense_efficiency_from_plays(plays)
-    st = PL.special_teams(plays)
-    out = OP.attach_sides(spine, eff, ("n", "epa_pp", "sr"), st, ("n_punts",))
+    sides = PL.game_efficiency(plays, special=True).withColumnRenamed("EPApp", "epa_pp")
+    out = OP.attach_sides(spine, sides, ("n", "epa_pp", "sr"), ("n_punts",))
     return typed(out, TEAM_GAME_EFFICIENCY)
 
 
