@@ -77,12 +77,14 @@ def game_efficiency_stream(plays: DataFrame) -> DataFrame:
 
 def run_game_efficiency(spark: SparkSession, source_dir: str,
                         file_glob: str = "plays.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        compact_every: int = TB.COMPACT_EVERY) -> DataFrame:
     root = TB.stream_root(spark, "live_game_efficiency", f"{source_dir}|{file_glob}",
                           STATE_VERSION)
     stream = game_efficiency_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
-    TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
+    TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint", PL.GAME_SIDE,
+                  compact_every)
     return TB.read_current(spark, f"{root}/table", stream.schema, PL.GAME_SIDE)
 
 
@@ -117,12 +119,14 @@ def scoreboard_stream(plays: DataFrame) -> DataFrame:
 
 def run_scoreboard(spark: SparkSession, source_dir: str,
                    file_glob: str = "plays.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None,
+                   compact_every: int = TB.COMPACT_EVERY) -> DataFrame:
     root = TB.stream_root(spark, "live_scoreboard", f"{source_dir}|{file_glob}",
                           STATE_VERSION)
     stream = scoreboard_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
-    TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
+    TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint", ["game_id"],
+                  compact_every)
     return TB.read_current(spark, f"{root}/table", stream.schema, ["game_id"])
 
 
@@ -155,12 +159,14 @@ def preferred_line_stream(lines: DataFrame) -> DataFrame:
 
 def run_preferred_line(spark: SparkSession, source_dir: str,
                        file_glob: str = "betting_lines.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = TB.COMPACT_EVERY) -> DataFrame:
     root = TB.stream_root(spark, "live_preferred_line", f"{source_dir}|{file_glob}",
                           STATE_VERSION)
     stream = preferred_line_stream(read_feed_stream(
         spark, source_dir, file_glob, BETTING_LINES, max_files_per_trigger))
-    TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint")
+    TB.run_to_end(spark, stream, f"{root}/table", f"{root}/checkpoint", ["game_id"],
+                  compact_every)
     return TB.read_current(spark, f"{root}/table", stream.schema, ["game_id"])
 
 

@@ -48,6 +48,26 @@ def test_stream_restart_equals_batch(spark, odd, table, run, name):
     assert_same_rows(spark_rows(final, cols), duck_rows(reference_sql(name), odd, cols), cols)
 
 
+STREAM_NAMES = {
+    "live_game_efficiency_stream": "live_game_efficiency",
+    "live_scoreboard_stream": "live_scoreboard",
+    "live_preferred_line_stream": "live_preferred_line",
+}
+
+
+@pytest.mark.parametrize("table,run,name", CASES)
+def test_compacted_stream_equals_batch(spark, odd, table, run, name):
+    from gridform.streaming import tables as TB
+    parts = split_feed(odd, table, 5)
+    glob = f"{table}-*.parquet"
+    df = run(spark, parts, glob, max_files_per_trigger=1, compact_every=2)
+    root = TB.stream_root(spark, STREAM_NAMES[name], f"{parts}|{glob}", live.STATE_VERSION)
+    local = root.replace("file:", "")
+    assert any(n.startswith("c") for n in os.listdir(os.path.join(local, "table")))
+    cols = df.columns
+    assert_same_rows(spark_rows(df, cols), duck_rows(reference_sql(name), odd, cols), cols)
+
+
 @pytest.mark.parametrize("table,run,name", CASES)
 def test_stream_single_batch_equals_batch(spark, sf001, table, run, name):
     df = run(spark, sf001, f"{table}.parquet")
