@@ -38,25 +38,69 @@ def _side_sums(plays: DataFrame) -> DataFrame:
 
 
 def _delta_paths(spark: SparkSession, root: str, upto: int, seasons) -> list[str]:
-    """Season folders of the deltas up to a batch, for the given seasons."""
+    """Season folders holding every game side's sums up to a batch: the
+    newest snapshot (``c<batch>``) at or before it, then the deltas
+    (``b<batch>``) after the snapshot."""
     p, fs = TB._fs(spark, root)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm
-    out = []
+    found = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if not (name.startswith("b") and name[1:].isdigit() and int(name[1:]) <= upto):
-            continue
+        if name[:1] in ("b", "c") and name[1:].isdigit() and int(name[1:]) <= upto:
+            if name[0] == "c" and not fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                continue
+            found.append((int(name[1:]), name))
+    snaps = [b for b, n in found if n[0] == "c"]
+    base = max(snaps) if snaps else -1
+    keep = [n for b, n in found
+            if (n[0] == "c" and b == base) or (n[0] == "b" and b > base)]
+    out = []
+    for name in sorted(keep):
         for season in seasons:
-            leaf = jvm.org.apache.hadoop.fs.Path(st.getPath(), f"season={season}")
+            leaf = jvm.org.apache.hadoop.fs.Path(p, f"{name}/season={season}")
             if fs.exists(leaf):
                 out.append(f"{root}/{name}/season={season}")
-    return sorted(out)
+    return out
+
+
+def _seasons_stored(spark: SparkSession, root: str) -> list[int]:
+    """Seasons that have a folder in any delta or snapshot."""
+    p, fs = TB._fs(spark, root)
+    seasons = set()
+    if fs.exists(p):
+        for st in fs.listStatus(p):
+            if st.isDirectory():
+                for sub in fs.listStatus(st.getPath()):
+                    name = sub.getPath().getName()
+                    if sub.isDirectory() and name.startswith("season="):
+                        seasons.add(int(name.split("=", 1)[1]))
+    return sorted(seasons)
+
+
+def _snapshot(spark: SparkSession, root: str, upto: int, seasons) -> None:
+    """Write the summed game sides up to a batch as one snapshot folder."""
+    parts = []
+    for season in seasons:
+        paths = _delta_paths(spark, root, upto, [season])
+        if paths:
+            parts.append(spark.read.schema(_DELTA).parquet(*paths)
+                         .withColumn("season", F.lit(season).cast("int")))
+    if not parts:
+        return
+    allp = parts[0]
+    for x in parts[1:]:
+        allp = allp.unionByName(x)
+    (allp.groupBy("season", "game_id", "offense_play", "defense_play")
+     .agg(F.sum("epa_sum").alias("epa_sum"), F.sum("n").alias("n"))
+     .write.mode("overwrite").partitionBy("season").parquet(f"{root}/c{upto:012d}"))
 
 
 def refit_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
-                games: DataFrame, root: str, penalty: float) -> None:
+                games: DataFrame, root: str, penalty: float,
+                snapshot_every: int = TB.COMPACT_EVERY) -> None:
     deltas = f"{root}/deltas"
     weeks = SCH.postseason_week(games).select(
         "game_id", "season", F.col("model_week").alias("week"), "home_team")
@@ -95,19 +139,23 @@ def refit_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
                    "rating"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("season", "week").parquet(f"{root}/ratings"))
+    if snapshot_every and batch_id % snapshot_every == snapshot_every - 1:
+        _snapshot(spark, deltas, batch_id, _seasons_stored(spark, deltas))
 
 
 def run_weekly_ratings(spark: SparkSession, source_dir: str, games_dir: str,
                        file_glob: str = "plays.parquet",
                        max_files_per_trigger: int | None = None,
-                       penalty: float = RG.DEFAULT_PENALTY) -> DataFrame:
+                       penalty: float = RG.DEFAULT_PENALTY,
+                       snapshot_every: int = TB.COMPACT_EVERY) -> DataFrame:
     root = TB.stream_root(spark, "weekly_ratings", f"{source_dir}|{games_dir}|{file_glob}",
                           STATE_VERSION)
     games = read_games(spark, games_dir)
     plays = read_feed_stream(spark, source_dir, file_glob, PLAYS, max_files_per_trigger)
     query = (plays.writeStream
              .option("checkpointLocation", f"{root}/checkpoint")
-             .foreachBatch(lambda df, bid: refit_batch(spark, df, bid, games, root, penalty))
+             .foreachBatch(lambda df, bid: refit_batch(spark, df, bid, games, root,
+                                                       penalty, snapshot_every))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()

@@ -91,10 +91,10 @@ def test_weekly_ratings_stream_matches_batch_and_keeps_early_weeks(spark, sf001)
     early = t.filter(pc.less_equal(t["week"], cut))
     late = t.filter(pc.greater(t["week"], cut))
     pq.write_table(early, os.path.join(out, "plays-000.parquet"))
-    first = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1)
+    first = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1, snapshot_every=1)
     before = {(r.week, r.team, r.side): r.rating for r in first.collect()}
     pq.write_table(late, os.path.join(out, "plays-001.parquet"))
-    final = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1)
+    final = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1, snapshot_every=1)
     after = {(r.week, r.team, r.side): r.rating for r in final.collect()}
     for k, v in before.items():
         if k[0] <= cut:
