@@ -227,3 +227,18 @@ def test_publish_all_matches_separate_queries(spark, sf001):
     assert a.keys() == b.keys()
     for k in a:
         assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k], abs=1e-9)
+
+
+def test_staged_block_removes_its_stage_tables(spark):
+    import os
+
+    from gridform.session import materialize, staged, work_dir
+    stage = os.path.join(work_dir(spark).replace("file:", ""), "stage")
+    before = set(os.listdir(stage)) if os.path.isdir(stage) else set()
+    with staged(spark):
+        kept = materialize(spark.range(5))
+        assert kept.count() == 5
+        inside = set(os.listdir(stage)) - before
+        assert len(inside) == 1
+    after = set(os.listdir(stage)) - before
+    assert after == set()
