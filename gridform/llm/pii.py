@@ -167,8 +167,9 @@ def _plausible(text: str, span: Span) -> bool:
     if kind == "email":
         return "@" in item[1:-1] and "." in item
     low, high = _DIGITS[kind]
-    return low <= sum(c.isdigit() for c in item) <= high and (
-        kind != "ip" or item.count(".") == 3) and not any(c.isalpha() for c in item)
+    digits = _NOT_DIGIT.sub("", item)
+    return (low <= len(digits) <= high and not any(c.isalpha() for c in item)
+            and (kind != "ip" or item.count(".") == 3) and (kind != "card" or luhn(digits)))
 
 
 def find_spans(texts: list[str], net: Tagger) -> list[tuple[list[Span], list[Span]]]:
