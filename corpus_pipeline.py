@@ -14,14 +14,17 @@ from gridform.llm import langid, minhash, packing, secrets
 from gridform.llm.queries import WORD_VOCABULARY, table, vocabulary
 from gridform.session import materialize
 
-LEAST_LANGUAGE_SCORE = 0.5
+#: Texts long enough to judge are dropped when no language reaches this score.
+LEAST_LANGUAGE_SCORE = 0.4
+SHORT_TEXT = 200
 
 
 def language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that the labels show."""
     found = langid.identify(docs, docs)
     return found.where((F.col("lang_pred") != langid.UNDETERMINED)
-                       & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+                       & ((F.col("score") >= LEAST_LANGUAGE_SCORE)
+                          | (F.length("text") < SHORT_TEXT))).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
