@@ -7,8 +7,8 @@ a register with the probability Jaccard similarity of their weighted sets.  A
 process stops once its next arrival is later than every register's first, so
 long documents cost little more than one arrival per shingle.
 
-Registers are banded into buckets.  Candidates from the buckets are verified by
-the exact Jaccard similarity of their shingle sets.
+Registers are banded into buckets.  The members of a bucket are verified by the
+exact Jaccard similarity of their shingle sets.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.llm.components import components
+from gridform.llm.components import components, join_rows
 from gridform.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS = 26, 5
+SHARE = 256             # documents of a large bucket that are dealt together
+COLUMNS = 16_384        # shared shingles in one matrix product
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -147,17 +149,81 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .mapInArrow(collect, "id long, shingles array<int>"))
 
 
-def _close(a: Column, b: Column, least: float) -> Column:
-    """Whether two set sizes allow the similarity at all."""
-    return F.least(a, b) >= least * F.greatest(a, b)
+def _group_links(numbers: np.ndarray, sets: pa.ListArray, least: float) -> list[tuple[int, int]]:
+    """Links among a few hundred sets, as each linked id with the smallest id
+    that the links join it with.
 
+    Common elements of all pairs come from one matrix product over the
+    elements that at least two sets share.
+    """
+    stops = sets.offsets.to_numpy().astype(np.int64)
+    row = np.repeat(np.arange(len(numbers)), np.diff(stops))
+    _, column, seen = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    place = np.cumsum(seen > 1) - 1
+    use = seen[column] > 1
+    row, column = row[use], place[column[use]]
+    common = np.zeros((len(numbers),) * 2, np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for low in range(0, int(place[-1]) + 1 if len(place) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        matrix = np.zeros((len(numbers), COLUMNS if len(seen) > COLUMNS else len(seen)), np.float32)
+        matrix[row[part], column[part] - low] = 1
+        common += matrix @ matrix.T
+    size = np.diff(stops)
+    i, j = np.nonzero(np.triu(common >= least * (size[:, None] + size - common), 1))
+    root = np.arange(len(numbers))
+    join_rows(root, i, j)
+    return [(int(numbers[k]), int(numbers[root[k]])) for k in np.flatnonzero(root != np.arange(len(root)))]
+
+
+def bucket_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) within the buckets of (bucket, id) rows.
+
+    Buckets with the same members are compared once.  A large bucket is dealt
+    into shares, and every two shares meet in one group of bounded size, so no
+    task holds a whole bucket and no pair of documents becomes a row.
+    """
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("id").alias("low"),
+        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("key")).where("n > 1")
+    once = sizes.groupBy("n", "low", "key").agg(F.min("bucket").alias("bucket"))
+    shares = F.ceil(F.col("n") / SHARE).cast("int")
+    dealt = (members.join(once.select("bucket", shares.alias("shares")), "bucket")
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int"))
+             .select("id", F.explode(F.transform(
+                 F.sequence(F.lit(0), F.col("shares") - 1),
+                 lambda k: F.xxhash64("bucket", F.least("own", k), F.greatest("own", k)))).alias("group")))
+
+    def link(batches):
+        held, group = [], None
+
+        def close():
+            part = pa.Table.from_batches(held).combine_chunks().sort_by("id").to_batches()[0]
+            return _group_links(part.column("id").to_numpy(), part.column("shingles"), least)
+
+        for batch in batches:
+            groups = batch.column("group").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)]
+            links = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if b > a:
+                    if held and groups[a] != group:
+                        links += close()
+                        held = []
+                    group = groups[a]
+                    held.append(batch.slice(a, b - a))
+            yield _pairs(links)
+        if held:
+            yield _pairs(close())
 
-def _verified(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(common >= least * (F.size("x") + F.size("y") - common)).select("a", "b"))
+    return (dealt.join(sets, "id").select("group", "id", "shingles")
+            .repartition("group").sortWithinPartitions("group").mapInArrow(link, "a long, b long"))
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
@@ -170,40 +236,18 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     are one class from the start, so a large group of copies costs one row per
     copy.  Texts that are null or without words link with nothing.  Repeated ids
     are one document.
-
-    Each bucket first compares its members with its smallest id.  Where members
-    of a bucket are still in different components, those pairs, and only those,
-    are compared as well.
     """
     signed = materialize(signatures(docs, id_col, text_col))
     classes = signed.where("size > 0").groupBy("text_key").agg(F.min("id").alias("first"))
     heads = (signed.where("size > 0").join(classes, "text_key").where("id = first")
-             .dropDuplicates(["id"]).select("id", "size", F.explode("bands").alias("bucket")))
-    shared = heads.groupBy("bucket").agg(
-        F.min(F.struct("id", "size")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(heads.join(shared.select("bucket", "head"), "bucket"))
-    wanted = members.select("id").distinct()
-    own = docs.withColumn("_id", F.col(id_col).cast("long")).join(
-        wanted.withColumnRenamed("id", "_id"), "_id", "left_semi")
-    sets = materialize(shingle_sets(own, "_id", text_col).dropDuplicates(["id"]))
-
-    stars = (members.where(F.col("id") != F.col("head.id"))
-             .where(_close(F.col("size"), F.col("head.size"), least))
-             .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = materialize(_verified(stars, sets, least))
-    found = components(links)
-    placed = (members.join(found, "id", "left")
-              .select("bucket", "id", "size", F.coalesce("component", "id").alias("component")))
-    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("bucket"))
-    open_ = materialize(placed.join(split, "bucket"))
-    other = open_.select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("id", "size", "component")])
-    rest = (open_.join(other, "bucket")
-            .where((F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
-                   & _close(F.col("size"), F.col("size_b"), least))
-            .select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    found = components(links.unionByName(_verified(rest, sets, least)))
+             .dropDuplicates(["id"]).select("id", F.explode("bands").alias("bucket")))
+    shared = heads.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = materialize(heads.join(shared, "bucket"))
+    wanted = members.select(F.col("id").alias("_id")).distinct()
+    own = (docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
+           .join(wanted, "_id", "left_semi"))
+    sets = materialize(shingle_sets(own, "_id", "_text").dropDuplicates(["id"]))
+    found = components(bucket_links(members, sets, least))
     grouped = (signed.select("id", "text_key", "size").dropDuplicates(["id"])
                .join(classes, "text_key", "left")
                .select("id", F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("id")).alias("head"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.blocks import block_pairs, matrix, pack_blocks
-from gridform.llm.components import components
+from gridform.llm.components import components, join_rows
 from gridform.session import materialize
 
 LINES = 32
@@ -81,19 +81,6 @@ def _links(x: np.ndarray, y: np.ndarray, lines: np.ndarray, half: float, enough:
         yield at + i[linked], j[linked]
 
 
-def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Point linked rows at the smallest row that their links reach."""
-    while True:
-        ra, rb = root[a], root[b]
-        apart = ra != rb
-        if not apart.any():
-            return
-        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
-        while (root[root] != root).any():
-            root[:] = root[root]
-
-
 def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id",
                            vector_col: str = "embedding", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(id, n_links, component, kept) for every vector.
@@ -128,7 +115,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
                         j = j + len(ids_x)
                         links += np.bincount(j, minlength=len(ids))
                     links += np.bincount(i, minlength=len(ids))
-                    _join(root, at[i], at[j])
+                    join_rows(root, at[i], at[j])
                 some = np.flatnonzero(links)
                 yield pd.DataFrame({"a": ids[some], "n": links[some], "b": ids[order][root[at[some]]]})
 
