@@ -24,6 +24,7 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SAMPLE_DOCUMENTS = 20_000
 MIN_RATIO = 1.0          # nats per character pair
+PRIOR = 5.0              # pairs that the ordinary model's prior counts for
 SPAN = "struct<start:int,rank:int,end:int,text:string>"
 
 
@@ -86,9 +87,9 @@ def labelled_tokens(docs: DataFrame, text: str = "text",
 def train_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio, random over ordinary, of each character pair.
 
-    Counts are smoothed: with few samples the random model tends to a uniform
-    choice among letters and digits, and the ordinary model to a flat one.  The
-    table holds one row per first character.
+    With few samples the random model tends to a uniform choice and the ordinary
+    one to how often a character follows any other.  The table holds one row per
+    first character.
     """
     k = len(ALPHABET)
     counts = [[[0.0] * k for _ in range(k)] for _ in range(2)]
@@ -96,14 +97,14 @@ def train_models(samples: DataFrame) -> list[float]:
         a, b = ALPHABET.find(r.pair[0]), ALPHABET.find(r.pair[1])
         if a >= 0 and b >= 0:
             counts[r.label][a][b] += r.n
-    # Labelled secrets count as much as ten uniform draws of every follower, so
-    # random strings over other alphabets stay likely.
+    followers = [sum(row[b] for row in counts[0]) + .5 for b in range(k)]
     table = []
     for a in range(k):
-        seen = sum(counts[1][a]) or 1.0
+        secret, ordinary = sum(counts[1][a]), sum(counts[0][a])
         for b in range(k):
-            random = .5 * counts[1][a][b] / seen + .5 / k if sum(counts[1][a]) else 1 / k
-            plain = (counts[0][a][b] + .5) / (sum(counts[0][a]) + .5 * k)
+            # Half uniform, so random strings over other alphabets stay likely.
+            random = .5 * counts[1][a][b] / secret + .5 / k if secret else 1 / k
+            plain = (counts[0][a][b] + PRIOR * followers[b] / sum(followers)) / (ordinary + PRIOR)
             table.append(math.log(random / plain))
     return table
 
