@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,7 +73,8 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
     return f"{work_dir(spark)}/published/{name}{suffix}"
 
 
-_STAGED: list[str] = []
+# Stage tables of the innermost ``staged`` block; every thread has its own.
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -86,8 +88,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/stage/{uuid.uuid4().hex}"
+    own = _STAGED.get()
+    if own is not None:
+        own.append(path)
     df.write.mode("error").parquet(path)
-    _STAGED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -96,15 +100,17 @@ def staged(spark: SparkSession):
     """Remove the stage tables written inside the block when it ends.
 
     For blocks whose result no longer reads them, such as a publish that
-    returns the stored dataset.
+    returns the stored dataset.  A block sees only its own thread's tables,
+    so queries that run side by side keep theirs.
     """
-    start = len(_STAGED)
+    own: list[str] = []
+    token = _STAGED.set(own)
     try:
         yield
     finally:
+        _STAGED.reset(token)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in _STAGED[start:]:
+        for path in own:
             p = jvm.org.apache.hadoop.fs.Path(path)
             p.getFileSystem(conf).delete(p, True)
-        del _STAGED[start:]
