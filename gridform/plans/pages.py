@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridform.functions.numbers import parse_number as parse_first_number
 from gridform.operators import pages as OP
 from gridform.plans.common import cols, typed
-from gridform.session import output_path
+from gridform.session import materialize, output_path, staged
 from gridform.sources.html import html_table_rows as table_rows
 from gridform.sources.sinks import read_dataset, replace_partitions, write_dataset
 from gridform.sources.tables import read_aliases, read_games, read_pages, read_teams
@@ -186,14 +186,23 @@ def refresh_season(spark: SparkSession, data_dir: str, season: int | None = None
     """Replace one season of the published history by rows parsed from its
     pages (the latest season by default), leaving other seasons as they
     are.  Only that season's partition is overwritten, so rerunning after
-    a stop converges to the same history."""
+    a stop converges to the same history.  A history whose first write never
+    finished is written anew, and a season whose pages hold no rows any more
+    leaves the history."""
     path = output_path(spark, HISTORY, data_dir)
-    if not _path_exists(spark, path):
+    if not _path_exists(spark, f"{path}/_SUCCESS"):
         write_dataset(ratings_history(spark, data_dir), path)
     if season is None:
         season = read_pages(spark, data_dir).agg(F.max("season")).first()[0]
-    fresh = ratings_history(spark, data_dir, seasons=[season])
-    replace_partitions(fresh, path)
+    with staged(spark):
+        fresh = materialize(ratings_history(spark, data_dir, seasons=[season]))
+        if fresh.isEmpty():
+            # Spark overwrites only partitions that get rows, so the history
+            # is rewritten without the season, from a stored copy.
+            rest = read_dataset(spark, path, _history_schema()).where(F.col("season") != season)
+            write_dataset(materialize(rest), path)
+        else:
+            replace_partitions(fresh, path)
     return read_dataset(spark, path, _history_schema()).select(*[n for n, _ in MERGED])
 
 

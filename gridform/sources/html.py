@@ -22,7 +22,7 @@ _FIRST_TABLE = r"(?is)<table\b[^>]*>(.*?)</table>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 _CELL_ATTRS = r"(?is)<t[dh]\b([^>]*)>.*?</t[dh]>"
 _CELL_INNER = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
-_TOKENS = r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&"
+_TOKENS = r"&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[a-zA-Z][a-zA-Z0-9]*;|[^&]+|&"
 _EDGE_SPACE = " \t\n\r\f\x0b\xa0"
 
 
@@ -42,8 +42,8 @@ def _entity_map() -> Column:
 
 
 def _decode_token(t: Column, entities: Column) -> Column:
-    num = F.regexp_extract(t, r"^&#([0-9]{1,7});$", 1)
-    hexa = F.regexp_extract(t, r"^&#[xX]([0-9a-fA-F]{1,6});$", 1)
+    num = F.regexp_extract(t, r"^&#([0-9]+);$", 1)
+    hexa = F.regexp_extract(t, r"^&#[xX]([0-9a-fA-F]+);$", 1)
     name = F.regexp_extract(t, r"^&([a-zA-Z][a-zA-Z0-9]*);$", 1)
     cp = (F.when(num != "", num.try_cast("int"))
           .when(hexa != "", F.conv(hexa, 16, 10).try_cast("int")))

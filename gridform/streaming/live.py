@@ -24,14 +24,33 @@ from gridform.streaming import tables as TB
 # Version of the state and result layout of these streams; raise it when an
 # aggregation changes so that old checkpoints are not resumed.
 STATE_VERSION = 2
+EVERY_FILE = "*.parquet"
+
+
+def feed_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
+    """(folder, file pattern, version) of a feed for streaming.
+
+    A feed that is a folder is streamed with every Parquet file in it, season
+    subfolders included, so files that land later are picked up.  A feed that
+    is one file has its size and time as version: a replaced or grown file is
+    a new source, read from its start.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    p, fs = TB._fs(spark, path)
+    status = fs.getFileStatus(p)
+    if status.isDirectory():
+        return path, EVERY_FILE, ""
+    return data_dir, f"{name}.parquet", f"{status.getLen()}-{status.getModificationTime()}"
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str,
                      schema, max_files_per_trigger: int | None = None
                      ) -> DataFrame:
-    """A feed folder read as a stream of Parquet files matching a glob."""
+    """The Parquet files of a folder that match a pattern, as a stream; with
+    ``EVERY_FILE`` also those in its subfolders."""
     reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", file_glob))
+              .option("pathGlobFilter", file_glob)
+              .option("recursiveFileLookup", str(file_glob == EVERY_FILE).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -75,11 +94,10 @@ def game_efficiency_stream(plays: DataFrame) -> DataFrame:
     return typed(out, OFFENSE_GAME_EFFICIENCY)
 
 
-def run_game_efficiency(spark: SparkSession, source_dir: str,
-                        file_glob: str = "plays.parquet",
-                        max_files_per_trigger: int | None = None,
+def run_game_efficiency(spark: SparkSession, source_dir: str, file_glob: str,
+                        version: str = "", max_files_per_trigger: int | None = None,
                         compact_every: int = TB.COMPACT_EVERY) -> DataFrame:
-    root = TB.stream_root(spark, "live_game_efficiency", f"{source_dir}|{file_glob}",
+    root = TB.stream_root(spark, "live_game_efficiency", f"{source_dir}|{file_glob}{version}",
                           STATE_VERSION)
     stream = game_efficiency_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
@@ -90,7 +108,7 @@ def run_game_efficiency(spark: SparkSession, source_dir: str,
 
 def live_game_efficiency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per game and offense efficiency kept current as plays stream in."""
-    return run_game_efficiency(spark, data_dir)
+    return run_game_efficiency(spark, *feed_source(spark, data_dir, "plays"))
 
 
 SCOREBOARD = cols(
@@ -117,11 +135,10 @@ def scoreboard_stream(plays: DataFrame) -> DataFrame:
                  SCOREBOARD)
 
 
-def run_scoreboard(spark: SparkSession, source_dir: str,
-                   file_glob: str = "plays.parquet",
-                   max_files_per_trigger: int | None = None,
+def run_scoreboard(spark: SparkSession, source_dir: str, file_glob: str,
+                   version: str = "", max_files_per_trigger: int | None = None,
                    compact_every: int = TB.COMPACT_EVERY) -> DataFrame:
-    root = TB.stream_root(spark, "live_scoreboard", f"{source_dir}|{file_glob}",
+    root = TB.stream_root(spark, "live_scoreboard", f"{source_dir}|{file_glob}{version}",
                           STATE_VERSION)
     stream = scoreboard_stream(read_feed_stream(
         spark, source_dir, file_glob, PLAYS, max_files_per_trigger))
@@ -132,7 +149,7 @@ def run_scoreboard(spark: SparkSession, source_dir: str,
 
 def live_scoreboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest score and period of every game from the streaming play feed."""
-    return run_scoreboard(spark, data_dir)
+    return run_scoreboard(spark, *feed_source(spark, data_dir, "plays"))
 
 
 PREFERRED = cols(
@@ -157,11 +174,10 @@ def preferred_line_stream(lines: DataFrame) -> DataFrame:
     return typed(agg.select("game_id", "q.*", "over_under"), PREFERRED)
 
 
-def run_preferred_line(spark: SparkSession, source_dir: str,
-                       file_glob: str = "betting_lines.parquet",
-                       max_files_per_trigger: int | None = None,
+def run_preferred_line(spark: SparkSession, source_dir: str, file_glob: str,
+                       version: str = "", max_files_per_trigger: int | None = None,
                        compact_every: int = TB.COMPACT_EVERY) -> DataFrame:
-    root = TB.stream_root(spark, "live_preferred_line", f"{source_dir}|{file_glob}",
+    root = TB.stream_root(spark, "live_preferred_line", f"{source_dir}|{file_glob}{version}",
                           STATE_VERSION)
     stream = preferred_line_stream(read_feed_stream(
         spark, source_dir, file_glob, BETTING_LINES, max_files_per_trigger))
@@ -172,4 +188,4 @@ def run_preferred_line(spark: SparkSession, source_dir: str,
 
 def live_preferred_line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's preferred line and highest total as quotes stream in."""
-    return run_preferred_line(spark, data_dir)
+    return run_preferred_line(spark, *feed_source(spark, data_dir, "betting_lines"))

@@ -21,10 +21,10 @@ from gridform.operators import schedule as SCH
 from gridform.sources.schemas import PLAYS
 from gridform.sources.tables import read_games
 from gridform.streaming import tables as TB
-from gridform.streaming.live import read_feed_stream
+from gridform.streaming.live import feed_source, read_feed_stream
 
 # Version of the delta and rating layout; raise it when they change.
-STATE_VERSION = 2
+STATE_VERSION = 3
 RATINGS_COLUMNS = ["season", "week", "team", "side", "rating"]
 _DELTA = ("game_id bigint, offense_play string, defense_play string, "
           "epa_sum double, n bigint")
@@ -32,7 +32,7 @@ _DELTA = ("game_id bigint, offense_play string, defense_play string, "
 
 def _side_sums(plays: DataFrame) -> DataFrame:
     cand = plays.where(PL.is_candidate())
-    return cand.groupBy("game_id", "offense_play", "defense_play").agg(
+    return cand.groupBy(F.col("year").alias("season"), "game_id", "offense_play", "defense_play").agg(
         F.sum(nan_to_null("EPA")).alias("epa_sum"),
         F.count(F.lit(1)).alias("n"))
 
@@ -104,9 +104,9 @@ def refit_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     deltas = f"{root}/deltas"
     weeks = SCH.postseason_week(games).select(
         "game_id", "season", F.col("model_week").alias("week"), "home_team")
-    seasons = weeks.select("game_id", "season")
-    # Deltas are partitioned by season so a refit reads only its seasons.
-    (_side_sums(batch).join(seasons, "game_id")
+    # Deltas are partitioned by season so a refit reads only its seasons.  Plays
+    # of games that the schedule lacks are stored too, for refits after it has them.
+    (_side_sums(batch)
      .write.mode("overwrite").partitionBy("season")
      .parquet(f"{deltas}/b{batch_id:012d}"))
     last = RT.season_last_week(weeks)
@@ -144,11 +144,11 @@ def refit_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
 
 
 def run_weekly_ratings(spark: SparkSession, source_dir: str, games_dir: str,
-                       file_glob: str = "plays.parquet",
+                       file_glob: str, version: str = "",
                        max_files_per_trigger: int | None = None,
                        penalty: float = RG.DEFAULT_PENALTY,
                        snapshot_every: int = TB.COMPACT_EVERY) -> DataFrame:
-    root = TB.stream_root(spark, "weekly_ratings", f"{source_dir}|{games_dir}|{file_glob}",
+    root = TB.stream_root(spark, "weekly_ratings", f"{source_dir}|{games_dir}|{file_glob}{version}",
                           STATE_VERSION)
     games = read_games(spark, games_dir)
     plays = read_feed_stream(spark, source_dir, file_glob, PLAYS, max_files_per_trigger)
@@ -168,4 +168,5 @@ def run_weekly_ratings(spark: SparkSession, source_dir: str, games_dir: str,
 
 def weekly_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opponent-adjusted EPA ratings refitted as each week's plays arrive."""
-    return run_weekly_ratings(spark, data_dir, data_dir)
+    source, pattern, version = feed_source(spark, data_dir, "plays")
+    return run_weekly_ratings(spark, source, data_dir, pattern, version)

@@ -178,6 +178,49 @@ def test_unresolved_and_unmatched(spark, case):
                      df.columns)
 
 
+@pytest.fixture
+def own_feeds(tmp_path, sf001):
+    """A copy of the page queries' feeds that a test may change."""
+    import shutil
+    for name in ("rating_pages", "games", "team_aliases", "teams"):
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def seasons_of(df):
+    return {r.season: r["count"] for r in df.groupBy("season").count().collect()}
+
+
+def test_refresh_after_a_stopped_first_write(spark, own_feeds):
+    from gridform.session import output_path
+    whole = seasons_of(Q.merge_ratings(spark, own_feeds))
+    # What a stopped write leaves: a folder without its success mark.
+    part = f"{output_path(spark, Q.HISTORY, own_feeds)}/_temporary/0/part"
+    spark.range(1).write.parquet(part)
+    assert seasons_of(Q.replace_season(spark, own_feeds)) == whole
+
+
+def test_refresh_takes_new_pages_and_drops_an_emptied_season(spark, own_feeds):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    whole = seasons_of(Q.game_ratings_history(spark, own_feeds))
+    latest, file = max(whole), f"{own_feeds}/rating_pages.parquet"
+    pages = pq.read_table(file)
+
+    def write(html):
+        old = pc.not_equal(pages["season"], latest)
+        column = pc.if_else(old, pages["html"], html)
+        pq.write_table(pages.set_column(pages.column_names.index("html"), "html", column), file)
+
+    write(pc.replace_substring_regex(pages["html"], r"\b35-17\b", "99-98"))
+    changed = Q.replace_season(spark, own_feeds)
+    assert seasons_of(changed) == whole
+    assert {r.season for r in changed.where("final_score = '99-98'").select("season").collect()} <= {latest}
+    write(pa.scalar("<html></html>"))
+    assert seasons_of(Q.replace_season(spark, own_feeds)) == {s: n for s, n in whole.items() if s != latest}
+
+
 def test_refresh_leaves_other_seasons(spark, sf001):
     from pyspark.sql import functions as F
     full = Q.game_ratings_history(spark, sf001)

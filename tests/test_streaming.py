@@ -48,6 +48,38 @@ def test_stream_restart_equals_batch(spark, odd, table, run, name):
     assert_same_rows(spark_rows(final, cols), duck_rows(reference_sql(name), odd, cols), cols)
 
 
+QUERIES = [
+    ("plays", live.live_game_efficiency_stream, "live_game_efficiency_stream"),
+    ("plays", live.live_scoreboard_stream, "live_scoreboard_stream"),
+    ("betting_lines", live.live_preferred_line_stream, "live_preferred_line_stream"),
+]
+
+
+@pytest.mark.parametrize("table,query,name", QUERIES)
+def test_feed_folder_with_late_files_equals_batch(spark, odd, table, query, name):
+    """A feed of part files, one in a season subfolder and one landing late."""
+    parts, data = split_feed(odd, table, 3), tempfile.mkdtemp(prefix="feeds-")
+    feed = os.path.join(data, f"{table}.parquet")
+    os.makedirs(os.path.join(feed, "season=2020"))
+    first, second, late = sorted(os.listdir(parts))
+    os.rename(os.path.join(parts, first), os.path.join(feed, first))
+    os.rename(os.path.join(parts, second), os.path.join(feed, "season=2020", second))
+    assert query(spark, data).count() > 0
+    os.rename(os.path.join(parts, late), os.path.join(feed, late))
+    final = query(spark, data)
+    cols = final.columns
+    assert_same_rows(spark_rows(final, cols), duck_rows(reference_sql(name), odd, cols), cols)
+
+
+def test_grown_file_is_read_anew(spark, odd):
+    data = tempfile.mkdtemp(prefix="feeds-")
+    plays = pq.read_table(os.path.join(odd, "plays.parquet"))
+    for n in (500, plays.num_rows):
+        pq.write_table(plays.slice(0, n), os.path.join(data, "plays.parquet"))
+        rows = live.live_scoreboard_stream(spark, data).selectExpr("sum(n_rows)").first()[0]
+        assert rows == n
+
+
 STREAM_NAMES = {
     "live_game_efficiency_stream": "live_game_efficiency",
     "live_scoreboard_stream": "live_scoreboard",
@@ -91,10 +123,12 @@ def test_weekly_ratings_stream_matches_batch_and_keeps_early_weeks(spark, sf001)
     early = t.filter(pc.less_equal(t["week"], cut))
     late = t.filter(pc.greater(t["week"], cut))
     pq.write_table(early, os.path.join(out, "plays-000.parquet"))
-    first = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1, snapshot_every=1)
+    first = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet",
+                                  max_files_per_trigger=1, snapshot_every=1)
     before = {(r.week, r.team, r.side): r.rating for r in first.collect()}
     pq.write_table(late, os.path.join(out, "plays-001.parquet"))
-    final = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet", 1, snapshot_every=1)
+    final = SR.run_weekly_ratings(spark, out, sf001, "plays-*.parquet",
+                                  max_files_per_trigger=1, snapshot_every=1)
     after = {(r.week, r.team, r.side): r.rating for r in final.collect()}
     for k, v in before.items():
         if k[0] <= cut:
