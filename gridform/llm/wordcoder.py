@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
 
-MEMO_WORDS = 400_000
+MEMO_WORDS = 1_500_000      # about 250 MB in each Python worker
 _MARKS = ".,;:!?"
 
 
@@ -34,6 +35,9 @@ class WordCoder:
         self.suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
         self.by_word = bool(self.suffix) and (
             self._ids(["a b\n"])[0] == self._ids(["a"])[0] + self._ids(["b"])[0])
+        #: Whether a word of ASCII letters reaches the merges as it is, in lower case.
+        self.lowered = self.by_word and self._pretokens("aZ.") == ["az", "."]
+        self.model = self.tokenizer.model
         size = self.tokenizer.get_vocab_size()
         self.size = size
         self.ends = np.zeros(size, bool)
@@ -46,14 +50,39 @@ class WordCoder:
         return [e.ids for e in
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pretokens(self, text: str) -> list[str]:
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normal.normalize_str(text) if normal else text
+        return [t for t, _ in split.pre_tokenize_str(text)] if split else [text]
+
+    def _merge(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, words: list[str]) -> None:
         """Store the ids of new words.
 
-        Words of letters, with at most one mark behind, are encoded in one
-        text and told apart by their word-end ids; the rest one by one.
+        Words of ASCII letters, with at most one mark behind, need only the
+        vocabulary's merges.  Other words of letters are encoded in one text and
+        told apart by their word-end ids; the rest one by one.
         """
         if len(self.memo) > MEMO_WORDS:
             self.memo = {"": b""}
+        if self.lowered:
+            memo, others = self.memo, []
+            for w in words:
+                mark = w[-1] if w[-1] in _MARKS else ""
+                base = w[:-1] if mark else w
+                if not (base.isascii() and base.isalpha()):
+                    others.append(w)
+                    continue
+                base = base.lower()
+                if base not in memo:
+                    memo[base] = self._merge(base)
+                if mark and mark not in memo:
+                    memo[mark] = self._merge(mark)
+                memo[w] = memo[base] + memo[mark]
+            words = others
         plain = [w for w in words if w.isalpha() or (w[-1] in _MARKS and w[:-1].isalpha())]
         if plain:
             ids = np.array(self._ids([" ".join(plain)])[0], "<u4")
