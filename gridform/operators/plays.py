@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from gridform.functions import flags as FL
 from gridform.functions.nulls import div, flag, if_else, nan_to_null
 
-PLAY_ORDER = ("drive_number", "play_number", "play_id")
 GAME_SIDE = ("game_id", "offense_play", "defense_play")
 
 # The 37 efficiency metrics, in published order.
@@ -39,6 +38,19 @@ SPECIAL_TEAMS = ("n_punts", "SHARP_RERUN_tot", "epa_punts", "n_fg_att",
                  "n_fg_make", "exp_fg_make")
 
 
+def play_order() -> Column:
+    """Place of a play in its game, by drive, play number and play id.
+
+    One number, so that Spark can aggregate by hash: it would sort the plays
+    for a struct.  The three parts are not negative; a missing one comes first.
+    """
+    def part(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("decimal(20,0)") + 1, F.lit(0)).cast("decimal(38,0)")
+
+    number = (part("drive_number") * F.lit(2 ** 31 + 1) + part("play_number")).cast("decimal(38,0)")
+    return (number * F.lit(2 ** 62) * 2 + part("play_id")).cast("decimal(38,0)")
+
+
 def is_candidate() -> Column:
     """Scrimmage plays that are not kickoffs."""
     return (F.col("kickoff_play") == 0) & ((F.col("rush") + F.col("pass")) == 1)
@@ -96,6 +108,9 @@ def competitive_plays(plays: DataFrame, keys=GAME_SIDE) -> DataFrame:
     return cand.where(F.col("garbage") == 0).join(shares, list(keys), "inner")
 
 
+# Values of a drive's first competitive play.
+_FIRST = ("first_start", "first_end", "first_td")
+
 _STRICT = ("intercep", "pbreak", "tfl", "fumb", "turnover", "first_down",
            "yards_gained")
 
@@ -121,12 +136,12 @@ def drive_cells(plays: DataFrame, special: bool = False) -> DataFrame:
         return F.when(kept, c)
 
     epa = F.col("EPA")
-    order = F.struct(*[F.col(c) for c in PLAY_ORDER])
-    first = F.struct(
-        F.col("drive_start_yards_to_goal").alias("start"),
-        F.col("drive_end_yards_to_goal").alias("end"),
-        F.col("drive_result").alias("result"),
-    )
+    cand = cand.withColumns({
+        "_order": F.when(kept, play_order()),
+        "first_start": F.col("drive_start_yards_to_goal"),
+        "first_end": F.col("drive_end_yards_to_goal"),
+        "first_td": if_else(F.col("drive_result") == "TD", 1, 0),
+    })
     aggs = [
         F.count(F.when(is_cand, 1)).alias("n_cand"),
         F.sum(F.when(is_cand, F.col("garbage"))).alias("n_garbage"),
@@ -151,8 +166,8 @@ def drive_cells(plays: DataFrame, special: bool = False) -> DataFrame:
         F.sum(k(F.col("penalty_flag"))).alias("penalty"),
         F.sum(k(F.col("distance"))).alias("distance_sum"),
         F.count(k(F.col("distance"))).alias("distance_cnt"),
-        F.min(k(order)).alias("first_ord"),
-        F.min_by(first, k(order)).alias("first"),
+        F.min("_order").alias("first_ord"),
+        *[F.min_by(c, "_order").alias(c) for c in _FIRST],
     ]
     for c in _STRICT:
         aggs.append(F.sum(k(F.col(c))).alias(f"{c}_sum"))
@@ -189,7 +204,7 @@ def merge_cells(cells: DataFrame, keys) -> DataFrame:
         *[F.sum(c).alias(c) for c in _ADDITIVE],
         F.min("week").alias("week"),
         F.min("first_ord").alias("first_ord"),
-        F.min_by("first", "first_ord").alias("first"),
+        *[F.min_by(c, "first_ord").alias(c) for c in _FIRST],
     )
 
 
@@ -208,7 +223,7 @@ def rollup_drives(drives: DataFrame, keys, with_week: bool = True,
     def strict(c):
         return F.when(F.sum(f"{c}_nulls") == 0, F.sum(f"{c}_sum"))
 
-    start, end = F.col("first.start"), F.col("first.end")
+    start, end = F.col("first_start"), F.col("first_end")
     agg = drives.groupBy(*keys).agg(
         F.min("week").alias("week"),
         s("n").alias("n"),
@@ -324,10 +339,10 @@ def drive_attribution(plays: DataFrame) -> DataFrame:
     """Start, end, yards and touchdown of each drive, credited once, from
     its first non-garbage scrimmage play."""
     cells = drive_cells(plays).where(F.col("n") > 0)
-    start, end = F.col("first.start"), F.col("first.end")
+    start, end = F.col("first_start"), F.col("first_end")
     return cells.select(
         *GAME_SIDE, "drive_id",
-        if_else(F.col("first.result") == "TD", 1, 0).alias("drive_td"),
+        F.col("first_td").alias("drive_td"),
         start.alias("available_yards"),
         end.alias("final_yards"),
         (start - end).alias("drive_yards"),

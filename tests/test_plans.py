@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from gridform.plans import pages, plays, schedule
+from gridform.plans import pages, plays, schedule, season
 from gridform.sources.html import html_table_rows
 from gridform.sources.tables import read_pages
 
@@ -61,3 +61,9 @@ def test_season_rollup_shares_drive_cells(spark, sf001):
     plan = physical(plays.season_efficiency_rollup(spark, sf001))
     assert "Window" not in plan
     assert not any(n in plan for n in PYTHON_NODES)
+
+
+def test_play_rollups_aggregate_by_hash(spark, sf001):
+    for query in (plays.season_efficiency_rollup, plays.game_drive_rates,
+                  plays.drive_attribution, season.team_game_stats):
+        assert "SortAggregate" not in physical(query(spark, sf001)), query.__name__
