@@ -42,6 +42,8 @@ def knn_impute(rows: DataFrame, fit_keys, predictors, k: int = DEFAULT_NEIGHBOUR
     # task cannot renumber them.
     gaps = materialize(rows.where(~complete).withColumn(
         "_rid", F.monotonically_increasing_id()))
+    # Donors alike in every predictor are counted once; all counts below add these up.
+    alike = materialize(donors.groupBy(*fit_keys, *predictors).agg(F.count(F.lit(1)).alias("_n")))
     pieces = []
     for j in predictors:
         others = [p for p in predictors if p != j]
@@ -55,8 +57,7 @@ def knn_impute(rows: DataFrame, fit_keys, predictors, k: int = DEFAULT_NEIGHBOUR
                 group = group.where(F.col(p).isNull())
             # Counts of donors matching on each subset of the observed ones.
             for matched in _subsets(observed):
-                counts = donors.groupBy(*fit_keys, *matched, j).agg(
-                    F.count(F.lit(1)).alias("_n"))
+                counts = alike.groupBy(*fit_keys, *matched, j).agg(F.sum("_n").alias("_n"))
                 part = group.select("_rid", *fit_keys, *matched).join(
                     counts, [*fit_keys, *matched], "inner")
                 mask = sum(1 << observed.index(p) for p in matched)

@@ -10,6 +10,7 @@ from gridform.operators import plays as PL
 from gridform.operators import ratings as OP
 from gridform.operators import ridge as RG
 from gridform.operators import schedule as SCH
+from gridform.operators.impute import knn_impute as impute
 from gridform.plans.common import cols, typed
 from gridform.plans.season import team_game_stats
 from gridform.session import materialize, staged
@@ -200,8 +201,18 @@ def ridge_penalty_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model rows with missing offense, defense or location filled from the
-    five nearest rows of the same week's fit (Gower distance)."""
-    from gridform.operators.impute import knn_impute as impute
-    long = normalize_rates(spark, data_dir)
-    return impute(long, ("season", "week", "name"), ("offense", "defense", "location"))
+    """Model rows of every weekly fit, with missing offense, defense or location
+    filled from the five nearest rows of that fit (Gower distance)."""
+    return impute_fits(normalize_rates(spark, data_dir))
+
+
+def impute_fits(long: DataFrame) -> DataFrame:
+    """Fill missing predictors of a long rate table within each weekly fit.
+
+    A fit holds all rows of its season up to ``snapshot_week``, so a row can be
+    filled differently in the fits it belongs to.
+    """
+    last = OP.season_last_week(long)
+    fits = long.join(F.broadcast(last), "season").withColumn(
+        "snapshot_week", F.explode(F.sequence("week", "last_week"))).drop("last_week")
+    return impute(fits, ("season", "snapshot_week", "name"), ("offense", "defense", "location"))

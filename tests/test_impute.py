@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from gridform.operators.impute import knn_impute
+from gridform.plans.ratings import impute_fits
 
 PRED = ("offense", "defense", "location")
 
@@ -60,3 +61,14 @@ def test_complete_rows_pass_through(spark):
     df = spark.createDataFrame([(1, "A", "B", "home")],
                                "fit int, offense string, defense string, location string")
     assert knn_impute(df, ["fit"], PRED).collect() == df.collect()
+
+
+def test_donors_come_from_all_weeks_of_a_fit(spark):
+    # Made-up rows: the only donors of week 3's gap played in weeks 1 and 2.
+    rows = [(2022, 1, "tds", "A", "B", "home"), (2022, 2, "tds", "A", "B", "home"),
+            (2022, 3, "tds", "A", None, "home"), (2021, 1, "tds", "A", "Z", "home")]
+    long = spark.createDataFrame(
+        rows, "season int, week int, name string, offense string, defense string, location string")
+    got = sorted((r.season, r.snapshot_week, r.week, r.defense) for r in impute_fits(long).collect())
+    assert got == [(2021, 1, 1, "Z"), (2022, 1, 1, "B"), (2022, 2, 1, "B"), (2022, 2, 2, "B"),
+                   (2022, 3, 1, "B"), (2022, 3, 2, "B"), (2022, 3, 3, "B")]
