@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,11 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-MEMO_TOKENS = 400_000
+#: Pre-tokens: contractions, letters, digits or marks with at most one space in
+#: front, and white space.
+SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+MEMO_TOKENS = 1_000_000     # of each kind; about 150 MB in each Python worker
+MEMO_LENGTH = 64
 _MIX, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
 
@@ -76,7 +81,9 @@ class BytePairs:
         for token, rank in ranks.items():
             self.entries[self.number(token)] = (token, rank)
             self.tokens[rank] = token
-        self.memo: dict[str, bytes] = {}
+        self.memo: dict[str, bytes] = {}        # pre-token to ids
+        self.words: dict[str, bytes] = {}       # word to ids, with a space in front
+        self.by_word = pattern == SPACED_WORDS
 
     def whole(self, token: bytes) -> int:
         """Rank of a pre-token that is a vocabulary entry, else -1."""
@@ -86,44 +93,69 @@ class BytePairs:
     def merge(self, raw: bytes) -> list[int]:
         """Ids of a pre-token that is no vocabulary entry as a whole."""
         n, rank = len(raw), self.ranks.get
-        ends = list(range(1, n + 1))            # end of the part that starts here
-        before = list(range(-1, n - 1))         # start of the part before it
-        heap = [(r, i, i + 1, i + 2) for i in range(n - 1)
-                if (r := rank(raw[i:i + 2])) is not None]
+        after = list(range(1, n + 1))           # start of the part behind
+        before = list(range(-1, n - 1))         # start of the part in front
+        pair = [rank(raw[i:i + 2], -1) for i in range(n - 1)] + [-1]
+        # One number a pair: its rank, then its place.
+        heap = [r << 32 | i for i, r in enumerate(pair) if r >= 0]
         heapify(heap)
         while heap:
-            _, a, mid, end = heappop(heap)
-            if ends[a] != mid or ends[mid] != end:
+            key = heappop(heap)
+            a = key & 0xFFFFFFFF
+            if pair[a] != key >> 32:
                 continue                        # one of the two has grown or gone
-            ends[a], ends[mid] = end, -1
+            mid = after[a]
+            after[a] = end = after[mid]
+            pair[a] = pair[mid] = -1
             if end < n:
                 before[end] = a
-                if (r := rank(raw[a:ends[end]])) is not None:
-                    heappush(heap, (r, a, end, ends[end]))
+                pair[a] = r = rank(raw[a:after[end]], -1)
+                if r >= 0:
+                    heappush(heap, r << 32 | a)
             p = before[a]
-            if p >= 0 and (r := rank(raw[p:end])) is not None:
-                heappush(heap, (r, p, a, end))
+            if p >= 0:
+                pair[p] = r = rank(raw[p:end], -1)
+                if r >= 0:
+                    heappush(heap, r << 32 | p)
         out, a = [], 0
         while a < n:
-            out.append(self.ranks[raw[a:ends[a]]])
-            a = ends[a]
+            out.append(self.ranks[raw[a:after[a]]])
+            a = after[a]
         return out
 
     def _learn(self, token: str) -> bytes:
         raw = token.encode("utf-8", "surrogatepass")
         whole = self.whole(raw)
-        ids = np.array([whole] if whole >= 0 else self.merge(raw), "<u4").tobytes()
+        ids = [whole] if whole >= 0 else self.merge(raw)
+        packed = pack(f"<{len(ids)}I", *ids)
         if len(self.memo) >= MEMO_TOKENS:
             self.memo.clear()
-        if len(token) <= 64:
-            self.memo[token] = ids
-        return ids
+        if len(token) <= MEMO_LENGTH:
+            self.memo[token] = packed
+        return packed
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian unsigned 32-bit integers."""
+    def _tokens(self, text: str) -> bytes:
         known = self.memo.get
         return b"".join([known(t) or self._learn(t) for t in self.split(text)])
 
+    def encode(self, text: str) -> bytes:
+        """Ids of a whole text as little-endian unsigned 32-bit integers.
+
+        No match reaches from a character that is not white space over a space,
+        so a text without other runs of white space is encoded word by word.
+        """
+        if not self.by_word:
+            return self._tokens(text)
+        head, *words = text.split(" ")
+        if len(self.words) >= MEMO_TOKENS:
+            self.words.clear()
+        new = set(words).difference(self.words)
+        if any(not w or w[-1].isspace() or len(w) > MEMO_LENGTH for w in new):
+            return self._tokens(text)
+        for w in new:
+            self.words[w] = self._tokens(" " + w)
+        return self._tokens(head) + b"".join(map(self.words.__getitem__, words))
+
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 

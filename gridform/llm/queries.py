@@ -18,8 +18,6 @@ from gridform.llm.storage import new_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
-#: Pre-tokens of the byte-level vocabulary.
-BYTE_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,7 +76,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str,
                          tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the byte-level vocabulary and decode the ids."""
-    coder = bytepairs.SharedBytePairs(spark, vocabulary(BYTE_RANKS, tokenizer_dir), BYTE_SPLIT)
+    coder = bytepairs.SharedBytePairs(spark, vocabulary(BYTE_RANKS, tokenizer_dir), bytepairs.SPACED_WORDS)
     ids = table(spark, data_dir, "documents").select("doc_id", coder.encode(F.col("text")).alias("ids"))
     return (ids.select("doc_id", "ids", coder.decode(F.col("ids")).alias("decoded"))
             .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
