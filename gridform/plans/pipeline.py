@@ -18,7 +18,7 @@ from gridform.operators import ratings as RT
 from gridform.operators import schedule as SCH
 from gridform.plans.pages import game_ratings_history
 from gridform.plans.schedule import build_game_info
-from gridform.session import staged
+from gridform.session import materialize, staged
 from gridform.sources.sinks import publish
 from gridform.sources.tables import (read_games, read_lines, read_plays,
                                      read_returning, read_talent, read_teams)
@@ -37,7 +37,7 @@ def _publish_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
                                           read_lines(spark, data_dir), teams),
                    "game_info", source=data_dir)
     spine = SCH.team_game_spine(info)
-    stats = PR.team_game_stats(spine, plays)
+    stats = materialize(PR.team_game_stats(spine, plays))    # read twice below
     game_stats = publish(spark, PR.with_week_zero_prior(stats).select(*stats.columns),
                          "game_stats", source=data_dir)
     preseason = publish(spark, PR.preseason_table(

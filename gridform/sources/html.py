@@ -104,10 +104,9 @@ def html_table_rows(pages: DataFrame, keep=("page_id", "season", "kind"),
     """
     table = F.regexp_extract("html", _FIRST_TABLE, 1)
     rows = F.regexp_extract_all(table, F.lit(_ROW), 0)
-    parts = max(pages.sparkSession.sparkContext.defaultParallelism * 2, 1)
     exploded = (pages.select(*keep, F.posexplode(rows).alias("pos", "tr"))
                 .where(F.col("pos") >= 1)
-                .repartition(parts, "page_id"))
+                .repartition("page_id"))
     cells = row_cells(F.col("tr"))
     padded = F.concat(
         cells,

@@ -8,10 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridform.session import output_path
 
 
+def _by_partition(df: DataFrame, partition_by: str) -> DataFrame:
+    """Gather each partition's rows; adaptive execution splits large ones."""
+    return df.hint("rebalance", partition_by).sortWithinPartitions(
+        partition_by, *[c for c in ("week",) if c in df.columns])
+
+
 def write_dataset(df: DataFrame, path: str, partition_by: str = "season"
                   ) -> None:
-    """Overwrite the whole dataset at ``path``, partitioned by a column."""
-    (df.write.mode("overwrite")
+    """Overwrite the whole dataset at ``path``, partitioned by a column.
+
+    Each partition gets few files, sorted by week where the rows have one, so a
+    filter on the week skips row groups.
+    """
+    (_by_partition(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "static")
        .partitionBy(partition_by)
        .parquet(path))
@@ -24,7 +34,7 @@ def replace_partitions(df: DataFrame, path: str,
     Other partitions are left untouched, and rerunning the same write gives
     the same dataset, so a stopped refresh can simply be run again.
     """
-    (df.write.mode("overwrite")
+    (_by_partition(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by)
        .parquet(path))

@@ -7,6 +7,11 @@ the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,27 +46,80 @@ def check_schema(found: T.StructType, declared: T.StructType,
 _CHECKED: set[tuple] = set()
 
 
-def _stamp(spark: SparkSession, path: str) -> tuple:
-    """Path, size and modification time of a feed (no Spark job)."""
+def _stamp(spark: SparkSession, path: str) -> tuple[bool, tuple]:
+    """Whether a feed is a folder, and what changes when a file lands anywhere
+    in it: bytes, files and folders below, and the modification time."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    return (path, st.getLen(), st.getModificationTime())
+    st, held = fs.getFileStatus(p), fs.getContentSummary(p)
+    return st.isDirectory(), (path, held.getLength(), held.getFileCount(),
+                              held.getDirectoryCount(), st.getModificationTime())
+
+
+def _stored_columns(path: str) -> set[str] | None:
+    """Columns in a Parquet file's footer and its ``name=value`` folders; None
+    for a store that only Spark's own readers can open."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+    folders = {part.split("=")[0] for part in path.split("/")[:-1] if "=" in part}
+    try:
+        store, inner = ((fs.LocalFileSystem(), "/" + path[5:].lstrip("/")) if path.startswith("file:")
+                        else fs.FileSystem.from_uri(path))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        return None
+    with store.open_input_file(inner) as f:
+        return folders | set(pq.read_schema(f).names)
+
+
+def files_without_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """(path, missing) for the files of a folder that lack declared columns.
+
+    Tasks read the footers; no file's rows are read.
+    """
+    def lacking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(p, _stored_columns(p)) for p in batch["path"]]
+            yield pd.DataFrame(
+                [(p, ", ".join(c for c in columns if c not in have)) for p, have in found
+                 if have is not None and not have.issuperset(columns)],
+                columns=["path", "missing"])
+
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path").mapInPandas(lacking, "path string, missing string"))
+
+
+def check_feed(spark: SparkSession, path: str, declared: T.StructType, name: str,
+               folder: bool) -> None:
+    """Raise when any file of a feed lacks a declared column or stores it with
+    another type."""
+    if not folder:
+        return check_schema(spark.read.parquet(path).schema, declared, name)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (Py4JJavaError, PySparkException) as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+        raise SchemaMismatch(f"{name}: files store a column with different types") from e
+    check_schema(merged, declared, name)
+    for r in files_without_columns(spark, path, declared.names).take(1):
+        raise SchemaMismatch(f"{name}: missing columns [{r.missing}] in {r.path}")
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str,
               schema: T.StructType | None = None) -> DataFrame:
-    """Read one feed with its declared schema, failing on a mismatch.
+    """Read one feed with its declared schema, failing on a mismatch in any file.
 
-    Reading a stored schema costs a small Spark job, so a feed that passed
-    the check is not checked again until it changes.
+    Reading stored schemas costs small Spark jobs, so a feed that passed the
+    check is not checked again until a file of it changes.
     """
     declared = schema if schema is not None else FEEDS[name]
     path = feed_path(data_dir, name)
-    key = (_stamp(spark, path), declared.json())
+    folder, stamp = _stamp(spark, path)
+    key = (stamp, declared.json())
     if key not in _CHECKED:
-        check_schema(spark.read.parquet(path).schema, declared, name)
+        check_feed(spark, path, declared, name, folder)
         _CHECKED.add(key)
     return spark.read.schema(declared).parquet(path)
 
