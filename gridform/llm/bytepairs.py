@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Pre-tokens: contractions, letters, digits or marks with at most one space in
 #: front, and white space.
 SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MEMO_TOKENS = 600_000       # of each kind; about 200 MB in each Python worker
+MEMO_TOKENS = 1_000_000     # of each kind; about 350 MB in each Python worker
 MEMO_LENGTH = 64
 _MIX, _MASK = 0x9E3779B97F4A7C15, (1 << 64) - 1
 
