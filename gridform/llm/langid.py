@@ -125,17 +125,21 @@ def labelled_passages(docs: DataFrame, text: str = "text", label: str = "lang",
                       per_label: int = PASSAGES_PER_LANGUAGE, length: int = 1000
                       ) -> tuple[list[str], list[str]]:
     """A bounded sample: about ``per_label`` passages of each label, one per
-    sampled text, each ``length`` characters from a place chosen by hash."""
+    sampled text, each ``length`` characters from a place chosen by hash.
+
+    Copies of a text are drawn together and count once, so a label's share is
+    that of its distinct texts: a text with many copies displaces no other.
+    """
     known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
+    counts = {r[0]: r[1] for r in known.groupBy(label).agg(F.approx_count_distinct(text)).collect()}
     if not counts:
         return [], []
     share = F.create_map(*[F.lit(v) for k, n in counts.items()
                            for v in (k, min(1.0, per_label / n))])
     place = F.abs(F.xxhash64(text, F.lit(1)))
     start = 1 + place % F.greatest(F.length(text) - length + 1, F.lit(1))
-    rows = (known.where(F.pmod(F.xxhash64(text), F.lit(1_000_000))
-                        < F.element_at(share, F.col(label)) * 1_000_000)
+    rows = (known.where(F.pmod(F.xxhash64(text), F.lit(1 << 53))
+                        < F.element_at(share, F.col(label)) * float(1 << 53))
             .select(F.substring(F.col(text), start.cast("int"), F.lit(length)).alias("t"),
                     F.col(label).alias("y"))
             .dropDuplicates().orderBy("t", "y").limit(2 * per_label * len(counts)).collect())
