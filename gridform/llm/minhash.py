@@ -1,10 +1,11 @@
 """Near-duplicate documents by ProbMinHash, banding and verification.
 
-A document is a weighted set of five-word shingles.  Every shingle starts a
-Poisson process whose rate is its weight; arrivals fall into random registers,
-and each register keeps the shingle that arrived first.  Two documents agree in
-a register with the probability Jaccard similarity of their weighted sets.  A
-process stops once its next arrival is later than every register's first, so
+A document is a set of five-word shingles.  Every shingle starts a Poisson
+process whose rate is its weight; arrivals fall into random registers, and each
+register keeps the shingle that arrived first.  Two documents agree in a
+register with the probability Jaccard similarity of their weighted sets, which
+is the Jaccard similarity when all weights are the same, as they are by default.
+A process stops once its next arrival is later than every register's first, so
 long documents cost little more than one arrival per shingle.
 
 Registers are banded into buckets.  The members of a bucket are verified by the
@@ -95,9 +96,12 @@ def registers(h: np.ndarray, doc: np.ndarray, weight: np.ndarray, docs: int,
     return kept.reshape(docs, size)
 
 
-def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def signatures(docs: DataFrame, id_col: str, text_col: str, weighted: bool = False) -> DataFrame:
     """Per document: ``id``, a 128-bit key of its words, number of distinct
-    shingles and band keys (none for a document without words)."""
+    shingles and band keys (none for a document without words).
+
+    With ``weighted``, shingles that a document repeats weigh more in its bands.
+    """
 
     def sign(batches):
         for batch in batches:
@@ -109,7 +113,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 h, doc, weight = weighted_sets(*shingles(words, stops))
                 n = part.num_rows
                 sizes = np.bincount(doc, minlength=n)
-                bands = registers(h, doc, weight, n).reshape(n, BANDS, ROWS)
+                bands = registers(h, doc, weight if weighted else np.ones(len(h)), n).reshape(n, BANDS, ROWS)
                 key = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
                 for k in range(ROWS):
                     key = _mix(key + _STEP) + bands[:, :, k]
@@ -227,7 +231,7 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", weighted: bool = False) -> DataFrame:
     """(id, component, kept) for every document.
 
     Documents are linked when the Jaccard similarity of their five-word shingle
@@ -236,8 +240,12 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     are one class from the start, so a large group of copies costs one row per
     copy.  Texts that are null or without words link with nothing.  Repeated ids
     are one document.
+
+    With ``weighted``, only documents that also repeat their shingles about
+    equally often are sure to be compared: a passage repeated in one of two
+    documents makes a link between them less likely.
     """
-    signed = materialize(signatures(docs, id_col, text_col))
+    signed = materialize(signatures(docs, id_col, text_col, weighted))
     classes = signed.where("size > 0").groupBy("text_key").agg(F.min("id").alias("first"))
     heads = (signed.where("size > 0").join(classes, "text_key").where("id = first")
              .dropDuplicates(["id"]).select("id", F.explode("bands").alias("bucket")))

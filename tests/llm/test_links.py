@@ -45,6 +45,21 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert minhash.near_duplicates(docs.where("doc_id < 0")).count() == 0
 
 
+def test_near_duplicates_when_one_repeats_a_passage(spark):
+    """Invented pairs, just similar enough; the first text repeats a fifth of its words."""
+    texts = {}
+    for k in range(0, 60, 2):
+        words = [f"w{k}x{i}" for i in range(200)]
+        texts[k] = " ".join(words[:40] * 100 + words[40:])
+        texts[k + 1] = " ".join(words[:181] + [f"other{k}x{i}" for i in range(19)])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = {i: i - i % 2 for i in texts}
+    assert plain.near_documents(texts) == want
+    assert {r.id: r.component for r in minhash.near_duplicates(docs).collect()} == want
+    weighted = {r.id: r.component for r in minhash.near_duplicates(docs, weighted=True).collect()}
+    assert all(weighted[i] in (i, want[i]) for i in texts)
+
+
 def test_registers_estimate_probability_jaccard():
     rng = np.random.default_rng(6)
     h = rng.integers(1, 1 << 62, 900).astype(np.uint64)
