@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.llm import (bytepairs, covertree, langid, minhash, packing, pii, secrets,
-                          tokenfiles, vectordups, warc)
+from gridform.llm import (bytepairs, covertree, langid, minhash, mixing, packing, pii, secrets,
+                          tokenfiles, vectordups, warc, whitening)
 from gridform.llm.storage import new_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -123,3 +123,23 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(r).alias(f"n_{k}") for r, k in enumerate(secrets.KINDS[:3])],
                         _digest(secrets.described(F.col("base"))).alias("base_sha256"),
                         secrets.described(F.col("spans")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents by source, weighing the sources 1, 2, 3 in turn, to as
+    many words as the corpus has."""
+    mixed = mixing.mix(table(spark, data_dir, "documents"), mixing.weights_in_turn,
+                       mixing.word_count(F.col("text")))
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken",
+                        "source", "times", "part")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors, in whole 64ths, on their 32 main components of equal variance."""
+    most = float(2 ** 52)
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.when(
+        F.abs(c) < float("inf"), F.greatest(F.least(F.floor(c * 64), F.lit(most)), F.lit(-most)).cast("long") + 1_000_000))
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", whole.alias("x"))
+    return whitening.whiten(vectors, "vec_id").select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error")
