@@ -56,6 +56,11 @@ def is_candidate() -> Column:
     return (F.col("kickoff_play") == 0) & ((F.col("rush") + F.col("pass")) == 1)
 
 
+def is_competitive() -> Column:
+    """Scrimmage plays outside garbage time."""
+    return is_candidate() & (FL.garbage() == 0)
+
+
 def play_flags(plays: DataFrame) -> DataFrame:
     """Add garbage, success, pass/rush splits, havoc and first-down flags.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.functions.nulls import div
+from gridform.operators import plays as PL
 from gridform.operators import ridge as RG
 from gridform.operators import schedule as SCH
 from gridform.session import materialize
@@ -57,12 +58,13 @@ def per_play_rates(stats: DataFrame, per_success_count: bool = False
 
 
 def normalize_rates(stats: DataFrame, teams: DataFrame,
-                    per_success_count: bool = False) -> DataFrame:
+                    per_success_count: bool = False,
+                    weeks: DataFrame | None = None) -> DataFrame:
     """Long table of the ten rates for FBS-versus-FBS team games.
 
     Rows without a touchdown rate are dropped; a missing rate enters the
     model as 0; postseason games move to one week after the table's
-    largest week.
+    largest week, or that of ``weeks`` where the table holds some seasons only.
     """
     games = stats.where(F.col("week") != 0)
     rates = per_play_rates(games, per_success_count)
@@ -80,8 +82,36 @@ def normalize_rates(stats: DataFrame, teams: DataFrame,
                "defense", "location"], list(MODEL_METRICS), "name", "value")
     long = materialize(
         long.withColumn("value", F.coalesce(F.col("value"), F.lit(0.0))))
-    return SCH.postseason_week(long).withColumn("week", F.col("model_week")
-                                                ).drop("model_week")
+    return SCH.postseason_week(long, weeks).withColumn("week", F.col("model_week")
+                                                       ).drop("model_week")
+
+
+def latest_rated_week(games: DataFrame, plays: DataFrame, teams: DataFrame) -> int | None:
+    """Largest schedule week of a game between two FBS teams in which one of
+    them had a competitive play; None without such a game.
+
+    Weeks are tried from the last one down, and the plays are read only until
+    one of that week turns up.
+    """
+    fbs = SCH.fbs_schools(teams)
+    sides = SCH.team_game_spine(games)
+    for side in ("team", "opponent"):
+        sides = sides.join(fbs.select(F.col("school").alias(side)), side, "left_semi")
+    sides = sides.select("week", "game_id", F.col("team").alias("offense_play"),
+                         F.col("opponent").alias("defense_play"))
+    seen = plays.where(PL.is_competitive())
+    for r in sides.select("week").distinct().orderBy(F.desc("week")).collect():
+        if not seen.join(sides.where(F.col("week") == r.week), list(PL.GAME_SIDE), "left_semi").isEmpty():
+            return r.week
+    return None
+
+
+def only_last_snapshot(long: DataFrame, seasons) -> DataFrame:
+    """Move the rows of some seasons to their last week, so that only the
+    ratings after that week are fitted for them."""
+    last = F.broadcast(season_last_week(long))
+    return long.join(last, "season").withColumn("week", F.when(
+        F.col("season").isin(list(seasons)), F.col("last_week")).otherwise(F.col("week"))).drop("last_week")
 
 
 def season_last_week(df: DataFrame, week: str = "week") -> DataFrame:

@@ -141,13 +141,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     })
 
 
-def preferred_line(lines: DataFrame, providers=PREFERRED_PROVIDERS
-                   ) -> DataFrame:
+def preferred_line(lines: DataFrame, providers=PREFERRED_PROVIDERS,
+                   keys=("game_id",)) -> DataFrame:
     """One quote per game: the best-ranked provider (ties by ``line_seq``),
     with the game's highest parsable total from any quote.
 
-    One hash aggregation on ``game_id`` with ``min_by`` over the rank; no
-    sort of the quote feed.
+    One aggregation on the game's ``keys`` with ``min_by`` over the rank; no
+    window over the quote feed.  With season, week and season type among the
+    keys, a quote that names another week never stands for the game.
     """
     parsed = parse_lines(lines)
     last = len(providers) + 1
@@ -158,12 +159,12 @@ def preferred_line(lines: DataFrame, providers=PREFERRED_PROVIDERS
         F.col("spread"), F.col("formatted_spread"),
         F.col("home_score"), F.col("away_score"),
     )
-    agg = parsed.groupBy("game_id").agg(
+    agg = parsed.groupBy(*keys).agg(
         F.min_by(pick, F.struct(rank, F.col("line_seq"))).alias("q"),
         F.max("over_under").alias("over_under"),
     )
     return agg.select(
-        "game_id", "q.season", "q.week", "q.season_type", "q.provider",
+        agg["game_id"], "q.season", "q.week", "q.season_type", "q.provider",
         "q.spread", "q.formatted_spread", "q.home_score", "q.away_score",
         "over_under",
     )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from gridform.functions.numbers import parse_number as parse_first_number
 from gridform.operators import pages as OP
 from gridform.plans.common import cols, typed
-from gridform.session import materialize, output_path, staged
+from gridform.session import output_path
 from gridform.sources.html import html_table_rows as table_rows
-from gridform.sources.sinks import read_dataset, replace_partitions, write_dataset
-from gridform.sources.tables import read_aliases, read_games, read_pages, read_teams
+from gridform.sources.sinks import is_published, publish
+from gridform.sources.tables import (read_aliases, read_games, read_pages, read_teams,
+                                     scan_seasons)
 
 HISTORY = "fei_data"
 
@@ -58,7 +59,7 @@ MERGED = cols(
 def _rows(spark: SparkSession, data_dir: str, seasons=None) -> DataFrame:
     pages = read_pages(spark, data_dir)
     if seasons is not None:
-        pages = pages.where(F.col("season").isin(list(seasons)))
+        pages = scan_seasons(pages, seasons)
     return table_rows(pages)
 
 
@@ -161,49 +162,26 @@ def unmatched_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                            "n_single bigint, n_multi bigint, n_output bigint"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-def _history_schema():
-    from pyspark.sql import types as T
-    return T.StructType([T.StructField(n, T._parse_datatype_string(t), True)
-                         for n, t in MERGED])
-
-
 def game_ratings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rating history of every season, partitioned by season."""
-    path = output_path(spark, HISTORY, data_dir)
-    write_dataset(ratings_history(spark, data_dir), path)
-    return read_dataset(spark, path, _history_schema()).select(*[n for n, _ in MERGED])
+    return publish(spark, ratings_history(spark, data_dir), HISTORY, source=data_dir)
 
 
 def refresh_season(spark: SparkSession, data_dir: str, season: int | None = None
                    ) -> DataFrame:
     """Replace one season of the published history by rows parsed from its
-    pages (the latest season by default), leaving other seasons as they
-    are.  Only that season's partition is overwritten, so rerunning after
-    a stop converges to the same history.  A history whose first write never
-    finished is written anew, and a season whose pages hold no rows any more
-    leaves the history."""
-    path = output_path(spark, HISTORY, data_dir)
-    if not _path_exists(spark, f"{path}/_SUCCESS"):
-        write_dataset(ratings_history(spark, data_dir), path)
+    pages (the latest season by default), leaving other seasons as they are.
+
+    A stopped refresh changes nothing and can be run again.  A history that was
+    never published is published whole, and a season whose pages hold no rows
+    any more leaves it.
+    """
+    if not is_published(spark, output_path(spark, HISTORY, data_dir)):
+        return game_ratings_history(spark, data_dir)
     if season is None:
         season = read_pages(spark, data_dir).agg(F.max("season")).first()[0]
-    with staged(spark):
-        fresh = materialize(ratings_history(spark, data_dir, seasons=[season]))
-        if fresh.isEmpty():
-            # Spark overwrites only partitions that get rows, so the history
-            # is rewritten without the season, from a stored copy.
-            rest = read_dataset(spark, path, _history_schema()).where(F.col("season") != season)
-            write_dataset(materialize(rest), path)
-        else:
-            replace_partitions(fresh, path)
-    return read_dataset(spark, path, _history_schema()).select(*[n for n, _ in MERGED])
+    return publish(spark, ratings_history(spark, data_dir, [season]), HISTORY,
+                   source=data_dir, replace=[season])
 
 
 def replace_season(spark: SparkSession, data_dir: str) -> DataFrame:

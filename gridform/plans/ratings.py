@@ -62,10 +62,9 @@ def expanding_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epa_stand_in_rows(games: DataFrame, plays: DataFrame) -> DataFrame:
-    """Per game side: EPA per scrimmage play, with season, model week and
+    """Per game side: EPA per competitive play, with season, model week and
     home/away location of the offense."""
-    cand = plays.where(PL.is_candidate())
-    sides = cand.groupBy("game_id", "offense_play", "defense_play").agg(
+    sides = plays.where(PL.is_competitive()).groupBy("game_id", "offense_play", "defense_play").agg(
         (F.coalesce(F.sum(nan_to_null("EPA")), F.lit(0.0))
          / F.count(F.lit(1))).alias("value"))
     g = SCH.postseason_week(games).select(

@@ -35,7 +35,7 @@ def build_game_info(games: DataFrame, lines: DataFrame, teams: DataFrame
     enriched = OP.enrich_schedule(games)
     rest = OP.rest_days(games)
     kept = OP.division_filter(enriched.join(rest, "game_id", "left"), teams)
-    settled = OP.settle_spread(kept, OP.preferred_line(lines), LINE_KEYS)
+    settled = OP.settle_spread(kept, OP.preferred_line(lines, keys=LINE_KEYS), LINE_KEYS)
     return typed(settled.withColumn("start_date", F.col("kickoff")), GAME_INFO)
 
 

@@ -4,8 +4,8 @@ WITH pref AS (
     SELECT game_id, season, week, season_type,
            CASE WHEN coalesce(nullif(list_position(['consensus', 'teamrankings', 'numberfire', 'Caesars', 'Caesars (Pennsylvania)', 'William Hill (New Jersey)', 'SugarHouse', 'Bovada'], provider), 0), 9) < 9 THEN provider END AS provider,
            CASE WHEN regexp_full_match(regexp_replace(spread, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(spread, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS spread, formatted_spread, home_score, away_score,
-           row_number() OVER (PARTITION BY game_id ORDER BY coalesce(nullif(list_position(['consensus', 'teamrankings', 'numberfire', 'Caesars', 'Caesars (Pennsylvania)', 'William Hill (New Jersey)', 'SugarHouse', 'Bovada'], provider), 0), 9), line_seq) AS rn,
-           max(CASE WHEN regexp_full_match(regexp_replace(over_under, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(over_under, '^\s+|\s+$', '', 'g') AS DOUBLE) END) OVER (PARTITION BY game_id) AS over_under
+           row_number() OVER (PARTITION BY game_id, season, week, season_type ORDER BY coalesce(nullif(list_position(['consensus', 'teamrankings', 'numberfire', 'Caesars', 'Caesars (Pennsylvania)', 'William Hill (New Jersey)', 'SugarHouse', 'Bovada'], provider), 0), 9), line_seq) AS rn,
+           max(CASE WHEN regexp_full_match(regexp_replace(over_under, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(regexp_replace(over_under, '^\s+|\s+$', '', 'g') AS DOUBLE) END) OVER (PARTITION BY game_id, season, week, season_type) AS over_under
     FROM betting_lines) WHERE rn = 1
 ), e AS (
   SELECT game_id, season, home_team AS team, 'home' AS side, CAST(timezone('UTC', (try_cast(start_date AS TIMESTAMPTZ) - INTERVAL 7 HOUR)) AS DATE) AS d FROM games

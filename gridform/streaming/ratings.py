@@ -24,15 +24,14 @@ from gridform.streaming import tables as TB
 from gridform.streaming.live import feed_source, read_feed_stream
 
 # Version of the delta and rating layout; raise it when they change.
-STATE_VERSION = 3
+STATE_VERSION = 4
 RATINGS_COLUMNS = ["season", "week", "team", "side", "rating"]
 _DELTA = ("game_id bigint, offense_play string, defense_play string, "
           "epa_sum double, n bigint")
 
 
 def _side_sums(plays: DataFrame) -> DataFrame:
-    cand = plays.where(PL.is_candidate())
-    return cand.groupBy(F.col("year").alias("season"), "game_id", "offense_play", "defense_play").agg(
+    return plays.where(PL.is_competitive()).groupBy(F.col("year").alias("season"), "game_id", "offense_play", "defense_play").agg(
         F.sum(nan_to_null("EPA")).alias("epa_sum"),
         F.count(F.lit(1)).alias("n"))
 

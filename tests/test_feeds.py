@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gridform.sources.sinks import write_dataset
+from gridform.sources.sinks import read_dataset, write_dataset
 from gridform.sources.tables import SchemaMismatch, read_feed, read_games
 
 
@@ -36,8 +36,8 @@ def test_datasets_have_few_files_in_week_order(spark, tmp_path):
         (F.col("id") % 3).alias("season"), (F.col("id") * 7 % 15).alias("week"), "id")
     write_dataset(rows, f"{tmp_path}/d")
     for season in range(3):
-        files = list((tmp_path / "d" / f"season={season}").glob("*.parquet"))
+        files = list((tmp_path / "d" / "data").glob(f"*/season={season}/*.parquet"))
         assert len(files) == 1
         weeks = [r.week for r in spark.read.parquet(str(files[0])).collect()]
         assert weeks == sorted(weeks)
-    assert spark.read.parquet(f"{tmp_path}/d").count() == 4000
+    assert read_dataset(spark, f"{tmp_path}/d", rows.schema).count() == 4000

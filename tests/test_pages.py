@@ -183,7 +183,7 @@ def own_feeds(tmp_path, sf001):
     """A copy of the page queries' feeds that a test may change."""
     import shutil
     for name in ("rating_pages", "games", "team_aliases", "teams"):
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
@@ -194,8 +194,8 @@ def seasons_of(df):
 def test_refresh_after_a_stopped_first_write(spark, own_feeds):
     from gridform.session import output_path
     whole = seasons_of(Q.merge_ratings(spark, own_feeds))
-    # What a stopped write leaves: a folder without its success mark.
-    part = f"{output_path(spark, Q.HISTORY, own_feeds)}/_temporary/0/part"
+    # What a stopped write leaves: rows of a version that no list names.
+    part = f"{output_path(spark, Q.HISTORY, own_feeds)}/data/version=stopped/season=2020"
     spark.range(1).write.parquet(part)
     assert seasons_of(Q.replace_season(spark, own_feeds)) == whole
 

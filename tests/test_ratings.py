@@ -86,11 +86,27 @@ def dense_solve(df: pd.DataFrame, penalty: float) -> dict:
     return {k: icpt + v for k, v in zip(names, beta)}
 
 
+def raw_rating_rows(data_dir: str) -> pd.DataFrame:
+    """EPA per competitive play of every game side, straight from the feeds."""
+    plays = pd.read_parquet(f"{data_dir}/plays.parquet")
+    games = pd.read_parquet(f"{data_dir}/games.parquet")
+    lead = plays.period.map({1: 43, 2: 37, 3: 27, 4: 22}).fillna(np.inf)
+    kept = plays[(plays.kickoff_play == 0) & (plays["rush"] + plays["pass"] == 1)
+                 & ~(plays.score_diff.abs() > lead)]
+    sides = kept.groupby(["game_id", "offense_play", "defense_play"]).EPA.agg(["sum", "size"]).reset_index()
+    rows = sides.merge(games[["game_id", "season", "week", "season_type", "home_team"]], on="game_id")
+    return pd.DataFrame({
+        "season": rows.season, "offense": rows.offense_play, "defense": rows.defense_play,
+        "week": rows.week.where(rows.season_type == "regular", games.week.max() + 1),
+        "location": np.where(rows.offense_play == rows.home_team, "home", "away"),
+        "value": rows["sum"] / rows["size"]})
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_snapshots_match_dense_solve(spark, request, which):
     data_dir = request.getfixturevalue(which)
     games, plays = read_games(spark, data_dir), read_plays(spark, data_dir)
-    rows = Q.epa_stand_in_rows(games, plays).toPandas()
+    rows = raw_rating_rows(data_dir)
     got = Q.opponent_adjust_from(games, plays).toPandas()
     season = int(rows.season.min())
     weeks = sorted(rows[rows.season == season].week.unique())
