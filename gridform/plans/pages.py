@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from gridform.functions.numbers import parse_number as parse_first_number
 from gridform.operators import pages as OP
+from gridform.operators import scores as SC
 from gridform.plans.common import cols, typed
-from gridform.session import output_path
+from gridform.session import materialize, output_path
 from gridform.sources.html import html_table_rows as table_rows
 from gridform.sources.sinks import is_published, publish
-from gridform.sources.tables import (read_aliases, read_games, read_pages, read_teams,
-                                     scan_seasons)
+from gridform.sources.tables import (read_aliases, read_games, read_lines, read_pages,
+                                     read_teams, scan_seasons)
 
 HISTORY = "fei_data"
+SCORE_CONFLICTS = "score_conflicts"
 
 GAME_RATINGS_PAGE = cols(
     "page_id bigint, row_idx int, game_id bigint, week string, team string, "
@@ -187,3 +189,24 @@ def refresh_season(spark: SparkSession, data_dir: str, season: int | None = None
 def replace_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the latest season of the published rating history."""
     return refresh_season(spark, data_dir)
+
+
+def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every game's final score across schedule, quotes and rating pages.
+
+    Games on which they disagree are also published as a table of their own, to
+    be set aside until someone has looked at them.
+    """
+    checked = materialize(typed(
+        SC.reconcile(read_games(spark, data_dir), read_lines(spark, data_dir), _ratings(spark, data_dir)),
+        cols("game_id bigint, season int, home_points bigint, away_points bigint, "
+             "quotes_agree boolean, pages_agree boolean, status string")))
+    publish(spark, checked.where("status = 'conflict'"), SCORE_CONFLICTS, source=data_dir)
+    return checked
+
+
+def team_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school that each team spelling on the rating pages means, worked out
+    from the final scores of its games."""
+    return typed(SC.match_names(section_rows(spark, data_dir), read_games(spark, data_dir)), cols(
+        "name string, n_sightings bigint, school string, n_agree bigint, n_next bigint"))

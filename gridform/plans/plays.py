@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridform.functions.nulls import div, nan_to_null
+from gridform.operators import boxscores as BOX
 from gridform.operators import plays as OP
+from gridform.operators import situations as SIT
 from gridform.plans.common import cols, typed
 from gridform.sources.sinks import publish
-from gridform.sources.tables import read_plays
+from gridform.sources.tables import read_games, read_plays
 
 OFFENSE_GAME_EFFICIENCY = cols(
     "game_id bigint, offense_play string, defense_play string, week int, "
@@ -214,3 +216,33 @@ def plays_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw play feed, clean NaN, add season, publish by season."""
     out = ingest_plays(read_plays(spark, data_dir))
     return publish(spark, out, "plays", partition_by="season", source=data_dir)
+
+
+def expected_points_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected points by down, distance and field position, from which team
+    scores next in the half."""
+    return typed(SIT.expected_points(read_plays(spark, data_dir)), cols(
+        "down int, distance_band string, field_zone int, n bigint, expected_points double"))
+
+
+def fourth_down_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and team: how often it went for it on fourth down, and what its
+    choices cost against the league's best in the same situation."""
+    return typed(SIT.fourth_down_decisions(read_plays(spark, data_dir)), cols(
+        "season int, team string, n_fourth bigint, n_go bigint, go_rate double, "
+        "expected_go_rate double, epa_lost double"))
+
+
+def win_probability_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home team's chance to win before every play, and how much the play
+    changed it."""
+    return typed(SIT.win_probability(read_plays(spark, data_dir), read_games(spark, data_dir)), cols(
+        "play_id bigint, game_id bigint, season int, home_win_chance double, home_gain double"))
+
+
+def player_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rushing, passing and receiving totals per game and player."""
+    return typed(BOX.player_box_scores(read_plays(spark, data_dir)), cols(
+        "game_id bigint, team string, player string, carries bigint, rush_yards bigint, "
+        "rush_tds bigint, attempts bigint, completions bigint, interceptions bigint, "
+        "pass_yards bigint, pass_tds bigint, catches bigint, catch_yards bigint, catch_tds bigint"))
