@@ -23,7 +23,7 @@ FILTERS = 16
 DEPTH = 8
 PASSAGES_PER_LANGUAGE = 400
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -57,6 +57,11 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numbers such as a half or a Roman eight are none."""
+    return any(m.group().isalpha() for m in _WORD_CHARACTER.finditer(text))
+
+
 def text_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     """All of a text as windows, the last padded with zeros, and their bytes."""
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
@@ -169,7 +174,7 @@ def predict(text: Column, net: ByteNet | None) -> Column:
 
         size = 0
         for i, t in enumerate(texts):
-            if net is None or t is None or not _LETTER.search(t):
+            if net is None or t is None or not has_letter(t):
                 continue
             windows, sizes = text_windows(t)
             for low in range(0, len(windows), 256):

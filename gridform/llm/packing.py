@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from gridform.llm.wordcoder import coder, read_vocabulary
@@ -126,16 +127,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset``.
 
     ``pieces`` needs ``doc_id``, ``piece``, ``length`` (1 to ``capacity``) and
-    ``ids_crc32``; other columns are kept.  Sequences are filled from offset 0
-    without gaps.  Repeated rows are packed once each; an empty table gives an
-    empty result.
+    ``ids_crc32``; other columns are kept, but for earlier ones of the two new
+    names.  Sequences are filled from offset 0 without gaps.  Repeated rows are
+    packed once each; an empty table gives an empty result.
     """
     # At most one row per length.
     counts = {r.length: r.n for r in
               pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     plan = np.array(sorted(match_sizes(counts, capacity)) or np.empty((0, 5)), np.int64)
     keys = plan[:, 0] * (1 << 48) + plan[:, 1]
-    names = pieces.columns
+    given = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    # Other columns travel inside one, where their names cannot clash.
+    rows = pieces.select("doc_id", "piece", "length", "ids_crc32",
+                         F.struct(*[F.col(f"`{c}`") for c in given]).alias("given"))
 
     def place(batches):
         for batch in batches:
@@ -145,13 +149,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             rank = batch.column("rank").to_numpy(zero_copy_only=False)
             at = np.searchsorted(keys, length * (1 << 48) + rank, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names),
-                 pa.array(plan[at, 3] + rank - plan[at, 1]), pa.array(plan[at, 4])],
-                [*names, "sequence_id", "offset"])
+                [batch.column("given"), pa.array(plan[at, 3] + rank - plan[at, 1]), pa.array(plan[at, 4])],
+                ["given", "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes)
-    return ranked(pieces, counts).select(*names, "rank").mapInArrow(
-        place, f"{schema}, sequence_id long, offset long")
+    schema = T.StructType([rows.schema["given"], T.StructField("sequence_id", T.LongType()),
+                           T.StructField("offset", T.LongType())])
+    return ranked(rows, counts).select("given", "length", "rank").mapInArrow(place, schema).select(
+        *[F.col(f"given.`{c}`") for c in given], "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048,

@@ -59,7 +59,7 @@ def rule_spans(text: str) -> list[Span]:
     """All rule matches as (kind, start, end), by kind and then start."""
     spans = _emails(text)
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.group().split(".")):
+        if all(len(p.lstrip("0")) < 4 and int(p[-3:]) <= 255 for p in m.group().split(".")):
             spans.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16:
@@ -128,27 +128,39 @@ def fit_tagger(passages: list[str], seed: int = 5) -> Tagger:
 def tag_texts(texts: list[str], net: Tagger) -> list[list[Span]]:
     """Tagged spans of whole texts.
 
-    Texts are cut into overlapping windows, decoded together.  Within an
-    overlap each character keeps the label of the window in whose inside it
-    lies deeper; spans are then read over the whole text, so one that crosses
-    windows stays whole.
+    Texts are cut into overlapping windows, which are scored together.  Within an
+    overlap each character keeps the scores of the window in whose inside it lies
+    deeper.  One best path is then found over the joined scores of each text, so
+    the seams between windows leave no trace.  Scores wait only up to the last
+    character that is surely outside, so a long text takes little memory.
     """
     step, half = WINDOW - OVERLAP, OVERLAP // 2
     classes = [character_classes(t) for t in texts]
     counts = [max(1, -(-(len(c) - OVERLAP) // step)) for c in classes]
-    paths = [np.zeros(len(c), np.uint8) for c in classes]
-    places = [(i, k * step) for i, n in enumerate(counts) for k in range(n)]
+    # All texts in one row, each followed by a place that is outside.
+    starts = np.cumsum([0] + [len(c) + 1 for c in classes])
+    joined = np.zeros(starts[-1], np.uint8)
+    outside = np.zeros((1, len(net.labels)), np.float32)
+    outside[0, 0] = 1e4
+    places = [(i, k * step, k == n - 1) for i, n in enumerate(counts) for k in range(n)]
+    waiting, done = [], 0
     for low in range(0, len(places), WINDOWS_AT_ONCE):
         part = places[low:low + WINDOWS_AT_ONCE]
         x = np.full((len(part), WINDOW), PAD, np.uint8)
-        for row, (i, at) in zip(x, part):
+        for row, (i, at, _) in zip(x, part):
             own = classes[i][at:at + WINDOW]
             row[:len(own)] = own
-        labels = net.decode(net.emissions(np.ascontiguousarray(x.T))).T
-        for row, (i, at) in zip(labels, part):
-            skip = half if at else 0
-            own = paths[i][at + skip:at + WINDOW]
-            own[:] = row[skip:skip + len(own)]
+        scores = net.emissions(np.ascontiguousarray(x.T)).transpose(2, 0, 1)
+        for own, (i, at, last) in zip(scores, part):
+            waiting.append(own[half if at else 0:len(classes[i]) - at if last else WINDOW - half])
+            if last:
+                waiting.append(outside)
+        ready = np.concatenate(waiting)
+        sure = np.flatnonzero(net.surely_outside(ready))
+        upto = sure[-1] + 1 if len(sure) else 0
+        joined[done:done + upto] = net.decode_whole(ready[:upto])
+        waiting, done = [ready[upto:]], done + upto
+    paths = [joined[a:a + len(c)] for a, c in zip(starts, classes)]
     found = []
     for path in paths:
         edges = np.flatnonzero(np.diff(path, prepend=0, append=0))

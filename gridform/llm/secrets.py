@@ -26,12 +26,28 @@ SAMPLE_DOCUMENTS = 20_000
 MIN_RATIO = 1.0          # nats per character pair
 PRIOR = 5.0              # pairs that the ordinary model's prior counts for
 SPAN = "struct<start:int,rank:int,end:int,text:string>"
+#: Matches, and characters, that are worked on together: a text's cost grows with
+#: its length times these, not with the square of its length.
+MATCHES_TOGETHER = 256
+TEXT_TOGETHER = 4096
+
+
+def _bound(value: Column, work) -> Column:
+    """``work(value)`` with the value computed once, also inside functions over arrays."""
+    return F.transform(F.array(value), work)[0]
+
+
+def _in_parts(size: Column, part: int, work) -> Column:
+    """Array of ``work(k)`` for each part k of ``size`` items, at least one."""
+    last = F.floor(F.greatest(size - 1, F.lit(0)) / part).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), work)
 
 
 def spans_of(text: Column, pattern: str, rank: int) -> Column:
     """Leftmost matches that do not overlap, as structs with code-point places.
 
-    The text between the matches gives each match's start by adding lengths.
+    The text between the matches gives each match's start by adding lengths, first
+    within parts of the matches and then over the parts.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     between = F.split(text, pattern, -1)
@@ -45,11 +61,21 @@ def spans_of(text: Column, pattern: str, rank: int) -> Column:
                         pair["hit"].alias("text"))
         return F.struct(b.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def after(state: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["rank"].alias("rank"),
+            (s["end"] + state["at"]).alias("end"), s["text"].alias("text")))
+        return F.struct((state["at"] + part["at"]).alias("at"),
+                        F.concat(state["parts"], F.array(moved)).alias("parts"))
+
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found,
                        lambda g, h: F.struct(g.alias("gap"), h.alias("hit")))
+    parts = _bound(pairs, lambda pairs: _in_parts(F.size(pairs), MATCHES_TOGETHER, lambda k: F.aggregate(
+        F.slice(pairs, k * MATCHES_TOGETHER + 1, MATCHES_TOGETHER), start, step)))
+    nothing = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<array<{SPAN}>>)").alias("parts"))
+    joined = F.aggregate(parts, nothing, after, lambda s: F.flatten(s["parts"]))
     none = F.expr(f"cast(array() as array<{SPAN}>)")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["spans"])
-                  ).otherwise(none)
+    return F.when(text.rlike(pattern), joined).otherwise(none)
 
 
 def rule_spans(text: Column) -> Column:
@@ -119,6 +145,20 @@ def ratio(token: Column, table: list[float]) -> Column:
     return total / (F.length(token) - 1)
 
 
+def _free(tokens: Column, base: Column, length: Column) -> Column:
+    """Tokens that no base span overlaps; each part of the text is searched alone."""
+    def part(k: Column) -> Column:
+        low = k * TEXT_TOGETHER
+        own = F.filter(tokens, lambda t: (t["start"] >= low) & (t["start"] < low + TEXT_TOGETHER))
+        # Tokens do not overlap, so the last one ends last.
+        return _bound(own, lambda own: _bound(
+            F.filter(base, lambda b: (b["end"] > low) & (b["start"] < F.get(own, F.size(own) - 1)["end"])),
+            lambda near: F.filter(own, lambda t: ~F.exists(
+                near, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))))
+
+    return F.when(F.size(tokens) > 0, F.flatten(_in_parts(length, TEXT_TOGETHER, part))).otherwise(tokens)
+
+
 def find_secrets(docs: DataFrame, table: list[float], text: str = "text") -> DataFrame:
     """Add ``base`` (rule spans) and ``spans`` (all), ordered by place.
 
@@ -126,11 +166,12 @@ def find_secrets(docs: DataFrame, table: list[float], text: str = "text") -> Dat
     not added again.  Columns named ``base`` or ``spans`` are replaced.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("base", "spans")]
+    tokens = "tokens" + "_" * max(map(len, docs.columns))       # a name of its own
     whole = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rules = docs.select(*kept, F.array_sort(rule_spans(whole)).alias("base"),
-                        spans_of(whole, TOKEN, 3).alias("_tokens"))
-    free = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    more = F.filter("_tokens", lambda t: free(t) & (ratio(t["text"], table) >= MIN_RATIO))
+                        spans_of(whole, TOKEN, 3).alias(tokens))
+    more = F.filter(_free(F.col(tokens), F.col("base"), F.length(whole)),
+                    lambda t: ratio(t["text"], table) >= MIN_RATIO)
     return rules.select(*kept, "base", F.array_sort(F.concat("base", more)).alias("spans"))
 
 
@@ -144,15 +185,24 @@ def described(spans: Column) -> Column:
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with every span replaced by ``mask``; a null text stays null.
 
-    Overlapping spans are masked together.
+    Overlapping spans are masked together.  ``spans`` are ordered by place.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
     def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        shown = F.when(s["start"] >= state["at"], F.lit(mask)).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+        gap = F.substring(state["own"], state["at"] + 1, F.greatest(s["start"] - state["low"] - state["at"], F.lit(0)))
+        shown = F.when(s["start"] - state["low"] >= state["at"], F.lit(mask)).otherwise(F.lit(""))
+        return F.struct(state["low"].alias("low"), state["own"].alias("own"),
+                        F.greatest(state["at"], s["end"] - state["low"]).alias("at"),
                         F.concat(state["out"], gap, shown).alias("out"))
 
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    def part(k: Column) -> Column:
+        """One part of the text; a span that began before it is masked there."""
+        low = k * TEXT_TOGETHER
+        begun = F.filter(spans, lambda s: (s["start"] < low) & (s["end"] > low))
+        at = F.coalesce(F.array_max(F.transform(begun, lambda s: s["end"])) - low, F.lit(0))
+        start = F.struct(low.alias("low"), F.substring(text, low + 1, F.lit(TEXT_TOGETHER)).alias("own"),
+                         at.alias("at"), F.lit("").alias("out"))
+        return F.aggregate(F.filter(spans, lambda s: (s["start"] >= low) & (s["start"] < low + TEXT_TOGETHER)), start, step,
+                           lambda s: F.concat(s["out"], F.substring(s["own"], s["at"] + 1, F.lit(TEXT_TOGETHER))))
+
+    whole = F.array_join(_in_parts(F.length(text), TEXT_TOGETHER, part), "")
+    return F.when(F.size(spans) > 0, whole).otherwise(text)

@@ -87,6 +87,9 @@ class Tagger:
         steps, k, n = scores.shape
         best = scores.copy()
         for t in range(1, steps):
+            if n < 64:                   # few windows: one call costs less than many
+                best[t] += (best[t - 1][:, None] + self.moves[:, :, None]).max(axis=0)
+                continue
             for j in range(k):
                 top = best[t - 1, 0] + self.moves[0, j]
                 for i in range(1, k):
@@ -98,6 +101,34 @@ class Tagger:
             path[t - 1] = (best[t - 1] + self.moves[:, path[t]]).argmax(axis=0)
         return path
 
+    def surely_outside(self, scores: np.ndarray) -> np.ndarray:
+        """Places (of place-by-label scores) that every best path leaves outside:
+        no pair of neighbours makes up for the lead in score."""
+        m = self.moves
+        limit = (m - m[:, :1]).max(axis=0) + (m - m[:1]).max(axis=1)
+        return (scores[:, :1] > scores[:, 1:] + limit[1:]).all(axis=1)
+
+    def decode_whole(self, scores: np.ndarray) -> np.ndarray:
+        """Best labels of a whole text from its scores (place, label); before and
+        after it lies the outside.
+
+        The best path is outside at sure places, so it falls into the runs between
+        them, which are decoded side by side.
+        """
+        path = np.zeros(len(scores), np.uint8)
+        edges = np.flatnonzero(np.diff(self.surely_outside(scores), prepend=True, append=True))
+        low, high = edges[::2], edges[1::2]
+        sizes = np.frexp(high - low)[1]
+        for size in np.unique(sizes):
+            a, b = low[sizes == size], high[sizes == size]
+            at = b - np.arange((b - a).max() + 1, 0, -1)[:, None]      # one place outside comes first
+            own = at >= a
+            part = np.where(own[:, None], scores[at].transpose(0, 2, 1), 0)
+            part[:, 0][~own] = 1e4
+            part[-1] += self.moves[:, :1]
+            path[at[own]] = self.decode(part.astype(np.float32))[own]
+        return path
+
 
 def _sigmoid(z):
     return .5 * (1 + np.tanh(.5 * z))

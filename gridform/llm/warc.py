@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.llm.storage import create, mapped, open_file
+from gridform.session import materialize
 
 BLOCK_LINES = 2000
 FILE_BYTES = 1 << 30
@@ -225,8 +226,20 @@ def look_up(urls: DataFrame, folder: str, url_col: str = "url") -> DataFrame:
             .mapInArrow(scan, CAPTURE))
 
 
+def read_tasks(spark, size: int) -> int:
+    """Tasks to read so many bytes with: all cores from a megabyte each, and more
+    of them once a task would read 256 MB."""
+    return max(1, min(size >> 20, 2 * spark.sparkContext.defaultParallelism), size >> 28)
+
+
 def read_records(captures: DataFrame, payload: bool = True) -> DataFrame:
-    """Read each capture's record by its byte range, in file order."""
+    """Read each capture's record by its byte range, in file order.
+
+    The work is dealt by the bytes that the captures point to, not by the size of
+    their rows.
+    """
+    captures = materialize(captures.select("file", "at", "size"))
+    size = captures.agg(F.sum("size")).first()[0] or 0
 
     def read(batches):
         opened, file = None, None
@@ -246,7 +259,7 @@ def read_records(captures: DataFrame, payload: bool = True) -> DataFrame:
         if file is not None:
             file.close()
 
-    return (captures.select("file", "at", "size").repartitionByRange("file", "at")
+    return (captures.repartitionByRange(read_tasks(captures.sparkSession, size), "file", "at")
             .sortWithinPartitions("file", "at").mapInArrow(read, RECORD))
 
 
