@@ -181,24 +181,58 @@ def _group_links(numbers: np.ndarray, sets: pa.ListArray, least: float) -> list[
     return [(int(numbers[k]), int(numbers[root[k]])) for k in np.flatnonzero(root != np.arange(len(root)))]
 
 
-def bucket_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) within the buckets of (bucket, id) rows.
+def _deal(size: Column) -> Column:
+    """Share of a document among as many as ``size`` documents need."""
+    return F.pmod(F.xxhash64("id"), F.ceil(size / SHARE)).cast("int")
+
 
-    Buckets with the same members are compared once.  A large bucket is dealt
-    into shares, and every two shares meet in one group of bounded size, so no
-    task holds a whole bucket and no pair of documents becomes a row.
+def bucket_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join what is linked within the buckets of (bucket, id) rows.
+
+    Buckets with the same members are compared once, in two rounds.  First a
+    large bucket is dealt into shares, which are compared within themselves and
+    with the bucket's first document; that joins a large group of near copies,
+    and sends each set once.  Then only the documents that are not yet joined with
+    most of their bucket meet the others.  Every group has a bounded size, so no
+    task holds a whole bucket, and no pair of documents becomes a row.
     """
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("n"), F.min("id").alias("low"),
         F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("key")).where("n > 1")
-    once = sizes.groupBy("n", "low", "key").agg(F.min("bucket").alias("bucket"))
-    shares = F.ceil(F.col("n") / SHARE).cast("int")
-    dealt = (members.join(once.select("bucket", shares.alias("shares")), "bucket")
-             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("shares")).cast("int"))
-             .select("id", F.explode(F.transform(
-                 F.sequence(F.lit(0), F.col("shares") - 1),
-                 lambda k: F.xxhash64("bucket", F.least("own", k), F.greatest("own", k)))).alias("group")))
-
+    once = materialize(sizes.groupBy("n", "low", "key").agg(F.min("bucket").alias("bucket")).drop("key"))
+    first = members.join(once, "bucket").select("id", F.explode(
+        F.when((F.col("id") == F.col("low")) & (F.col("n") > SHARE), F.sequence(F.lit(0), F.ceil(F.col("n") / SHARE).cast("int") - 1))
+        .otherwise(F.array(_deal(F.col("n"))))).alias("share"), "bucket")
+    links = materialize(group_links(first.select("id", F.xxhash64("bucket", "share").alias("group")), sets, least))
+    large = once.where(F.col("n") > SHARE).select("bucket")
+    if large.isEmpty():
+        return links
+    joined = materialize(components(links))
+    rest = group_links(open_groups(members.join(large, "bucket"), joined), sets, least)
+    return joined.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(rest)
+
+
+def open_groups(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """(id, group) rows in which every two documents of a bucket meet that are in
+    different components, except that most documents of a bucket, those of its
+    largest component, do not meet each other."""
+    found = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = found.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    most = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n")).where(
+        F.col("n") > F.col("most.n"))
+    dealt = found.join(most, "bucket").withColumn("inner", F.col("component") == F.col("most.component"))
+    inner_n, other_n = F.col("most.n"), F.col("n") - F.col("most.n")
+    own = F.when(F.col("inner"), _deal(inner_n)).otherwise(_deal(other_n))
+    each = lambda size, group: F.transform(F.sequence(F.lit(0), F.ceil(size / SHARE).cast("int") - 1), group)
+    with_inner = each(inner_n, lambda k: F.xxhash64("bucket", F.lit("inner"), k, own))
+    with_other = each(other_n, lambda k: F.xxhash64("bucket", F.lit("other"), F.least(own, k), F.greatest(own, k)))
+    return dealt.select("id", F.explode(
+        F.when(F.col("inner"), each(other_n, lambda k: F.xxhash64("bucket", F.lit("inner"), own, k)))
+        .otherwise(F.concat(with_inner, with_other))).alias("group"))
+
+
+def group_links(dealt: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join what is linked within each group of (id, group) rows."""
     def link(batches):
         held, group = [], None
 

@@ -45,6 +45,29 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert minhash.near_duplicates(docs.where("doc_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("share", [3, 17])
+def test_large_buckets_lose_no_link(spark, monkeypatch, share):
+    """Invented texts in one bucket: chains, near copies and strangers."""
+    monkeypatch.setattr(minhash, "SHARE", share)
+    words = [f"w{k}" for k in range(400)]
+    texts = {k: " ".join(words[3 * (k % 20):3 * (k % 20) + 100]) + f" end{k}" for k in range(0, 80, 2)}
+    texts |= {k: " ".join(words[:100]) + f" end{k}" for k in range(101, 160)}
+    texts |= {k: " ".join(words[k:k + 60]) for k in range(200, 330, 25)}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    sets = minhash.shingle_sets(docs, "id", "text")
+    members = docs.select(F.explode(F.array(F.lit(1), F.lit(2))).alias("bucket"), "id")
+    found = {r.id: r.component for r in components(minhash.bucket_links(members, sets, .8)).collect()}
+    assert {i: found.get(i, i) for i in texts} == plain.near_documents(texts)
+
+
+def test_near_copies_of_a_large_bucket_are_sent_once_more_at_most(spark):
+    members = spark.range(5000).select(F.lit(1).alias("bucket"), "id")
+    joined = spark.range(4990).select("id", F.lit(0).cast("long").alias("component"))
+    assert minhash.open_groups(members.where("id < 4990"), joined).count() == 0
+    sent = minhash.open_groups(members, joined).groupBy("id").count()
+    assert sent.where("id < 4990").agg(F.max("count"), F.sum("count")).first()[:] == (1, 4990)
+
+
 def test_near_duplicates_when_one_repeats_a_passage(spark):
     """Invented pairs, just similar enough; the first text repeats a fifth of its words."""
     texts = {}
