@@ -113,9 +113,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
 
     def write(batches):
         out, path = None, ""
-        for batch in batches:
+        for part in (b.slice(low, 100) for b in batches for low in range(0, b.num_rows, 100)):
             found = []
-            for r in batch.to_pylist():
+            for r in part.to_pylist():
                 if out is None or out.tell() > FILE_BYTES:
                     if out is not None:
                         out.close()
@@ -244,9 +244,9 @@ def read_records(captures: DataFrame, payload: bool = True) -> DataFrame:
     def read(batches):
         opened, file = None, None
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
+            for low in range(0, batch.num_rows, 100):
                 rows = []
-                for path, at, size in zip(*(c.to_pylist() for c in batch.slice(low, 500).columns)):
+                for path, at, size in zip(*(c.to_pylist() for c in batch.slice(low, 100).columns)):
                     if path != opened:
                         if file is not None:
                             file.close()
