@@ -9,7 +9,7 @@ result equals the batch query over the whole feed, whatever the batching.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.functions.nulls import div
@@ -43,17 +43,41 @@ def feed_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str
     return data_dir, f"{name}.parquet", f"{status.getLen()}-{status.getModificationTime()}"
 
 
+def folder_columns(spark: SparkSession, path: str) -> list[str]:
+    """Columns that a feed's folders name, as in ``season=2020/week=3``."""
+    p, fs = TB._fs(spark, path)
+    found: list[str] = []
+    while p is not None:
+        below = [s.getPath() for s in fs.listStatus(p) if s.isDirectory() and "=" in s.getPath().getName()]
+        p = below[0] if below else None
+        found += [p.getName().split("=")[0]] if p is not None else []
+    return found
+
+
+def from_folder(name: str, kind: str) -> Column:
+    """A column's value in the name of the folder that a row's file lies in."""
+    value = F.regexp_extract(F.col("_metadata.file_path"), f"/{name}=([^/]*)/", 1)
+    return F.url_decode(F.nullif(value, F.lit(""))).try_cast(kind)
+
+
 def read_feed_stream(spark: SparkSession, source_dir: str, file_glob: str,
                      schema, max_files_per_trigger: int | None = None
                      ) -> DataFrame:
     """The Parquet files of a folder that match a pattern, as a stream; with
-    ``EVERY_FILE`` also those in its subfolders."""
+    ``EVERY_FILE`` also those in its subfolders.
+
+    Columns that a partitioned feed keeps in its folder names are read from there.
+    """
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", file_glob)
               .option("recursiveFileLookup", str(file_glob == EVERY_FILE).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    rows = reader.parquet(source_dir)
+    named = folder_columns(spark, source_dir) if file_glob == EVERY_FILE else []
+    return rows.withColumns({
+        f.name: F.coalesce(f.name, from_folder(f.name, f.dataType.simpleString()))
+        for f in schema.fields if f.name in named})
 
 
 def game_efficiency_stream(plays: DataFrame) -> DataFrame:

@@ -71,6 +71,18 @@ def test_feed_folder_with_late_files_equals_batch(spark, odd, table, query, name
     assert_same_rows(spark_rows(final, cols), duck_rows(reference_sql(name), odd, cols), cols)
 
 
+@pytest.mark.parametrize("table,query,name", QUERIES)
+@pytest.mark.parametrize("columns", [["season"], ["season_type", "week"]])
+def test_feed_partitioned_by_spark_equals_batch(spark, odd, table, query, name, columns):
+    """Folder names hold the columns; the files lack them."""
+    data = tempfile.mkdtemp(prefix="feeds-")
+    columns = [{"season": "year"}.get(c, c) if table == "plays" else c for c in columns]
+    spark.read.parquet(f"{odd}/{table}.parquet").write.partitionBy(*columns).parquet(f"{data}/{table}.parquet")
+    final = query(spark, data)
+    cols = final.columns
+    assert_same_rows(spark_rows(final, cols), duck_rows(reference_sql(name), odd, cols), cols)
+
+
 def test_grown_file_is_read_anew(spark, odd):
     data = tempfile.mkdtemp(prefix="feeds-")
     plays = pq.read_table(os.path.join(odd, "plays.parquet"))
@@ -141,3 +153,34 @@ def test_weekly_ratings_stream_matches_batch_and_keeps_early_weeks(spark, sf001)
     for k, v in have.items():
         assert v == pytest.approx(want[k], abs=1e-9)
     assert {k for k in want if k[0] > cut} == set(have)
+
+
+@pytest.mark.parametrize("more_plays", [False, True])
+def test_game_scheduled_late_corrects_its_season(spark, sf001, more_plays):
+    """A week-1 game enters the schedule only after the plays of its season."""
+    import pyarrow.compute as pc
+
+    from gridform.plans import ratings as R
+    from gridform.sources.tables import read_games, read_plays
+    from gridform.streaming import ratings as SR
+
+    out, feeds = tempfile.mkdtemp(prefix="weeks-"), tempfile.mkdtemp(prefix="games-")
+    games, plays = (pq.read_table(os.path.join(sf001, f"{t}.parquet")) for t in ("games", "plays"))
+    season = pc.min(plays["year"]).as_py()
+    plays = plays.filter(pc.equal(plays["year"], season))
+    late = min(zip(plays["week"].to_pylist(), plays["game_id"].to_pylist()))[1]
+    last = max(zip(plays["week"].to_pylist(), plays["game_id"].to_pylist()))[1]
+    held_back = pc.equal(plays["game_id"], last) if more_plays else pc.less(plays["week"], 0)
+    pq.write_table(games.filter(pc.not_equal(games["game_id"], late)), os.path.join(feeds, "games.parquet"))
+    pq.write_table(plays.filter(pc.invert(held_back)), os.path.join(out, "plays-000.parquet"))
+    run = lambda: {(r.week, r.team, r.side): r.rating for r in SR.run_weekly_ratings(
+        spark, out, feeds, "plays-*.parquet").collect()}
+    first = run()
+    pq.write_table(games, os.path.join(feeds, "games.parquet"))
+    if more_plays:
+        pq.write_table(plays.filter(held_back), os.path.join(out, "plays-001.parquet"))
+    second = run()
+    batch = R.opponent_adjust_from(read_games(spark, sf001), read_plays(spark, sf001).where(f"year = {season}"))
+    want = {(r.week, r.team, r.side): r.rating for r in batch.where(f"season = {season}").collect()}
+    assert second == pytest.approx(want, abs=1e-9) and first != second
+    assert run() == second
