@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gridform.llm.blocks import block_pairs, matrix, pack_blocks
+from gridform.llm.blocks import block_pairs, choose_pairs, matrix, pack_blocks
+from gridform.session import materialize
 
 DATA_ROWS = 16_384
 QUERY_ROWS = 4_096
@@ -64,11 +65,22 @@ def build(x: np.ndarray, rows: np.ndarray | None = None, leaf: int = LEAF) -> No
     return node
 
 
+def highest(centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Bound on the inner products between a ball's points and those of others."""
+    bound = (centres @ centre + np.linalg.norm(centre) * radii
+             + np.linalg.norm(centres, axis=1) * radius + radius * radii)
+    return bound + 1e-9 * (1 + np.abs(bound))
+
+
 class Search:
-    """The best ``k`` scores of each query, smaller ids first among equals."""
+    """The best ``k`` scores of each query, smaller ids first among equals.
+
+    Scores below ``floor``, which every query reaches ``k`` times elsewhere, may be
+    left out.
+    """
 
-    def __init__(self, queries, query_ids, data, data_ids, k: int):
-        self.q, self.qi, self.x, self.xi, self.k = queries, query_ids, data, data_ids, k
+    def __init__(self, queries, query_ids, data, data_ids, k: int, floor: float = -np.inf):
+        self.q, self.qi, self.x, self.xi, self.k, self.floor = queries, query_ids, data, data_ids, k, floor
         self.score = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
@@ -77,14 +89,10 @@ class Search:
             self._visit(build(self.q, leaf=QUERY_LEAF), build(self.x), np.inf)
 
     def _bounds(self, a: Node, nodes: list[Node]) -> np.ndarray:
-        centres = np.array([n.centre for n in nodes])
-        radius = np.array([n.radius for n in nodes])
-        norm = np.array([n.norm for n in nodes])
-        bound = centres @ a.centre + a.norm * radius + norm * a.radius + a.radius * radius
-        return bound + 1e-9 * (1 + np.abs(bound))
+        return highest(a.centre, a.radius, np.array([n.centre for n in nodes]), np.array([n.radius for n in nodes]))
 
     def _visit(self, a: Node, b: Node, bound: float) -> None:
-        if bound < self.score[a.rows, -1].min():
+        if bound < max(self.floor, self.score[a.rows, -1].min()):
             return
         if not a.children and not b.children:
             return self._compare(a.rows, b.rows)
@@ -133,8 +141,10 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_i
     and scores below 2^53, for exact scores.  Vectors that are null or not
     finite take no part; rows with one id are one vector.
 
-    Each pair of a query block and a data block is searched on its own and
-    returns at most ``k`` rows per query, which are then ranked together.
+    Every query block is first searched in the data block that promises most.
+    The worst kth score found there rules out the data blocks whose balls lie too
+    low; each of the others returns at most ``k`` rows per query, which are then
+    ranked together.
     """
 
     def search(batches):
@@ -142,18 +152,51 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_i
             for r in batch.itertuples():
                 query_ids, q = matrix(r.ids_a, r.data_a)
                 ids, x = matrix(r.ids_b, r.data_b)
-                width = max(q.shape[1], x.shape[1])
-                q, x = (np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in (q, x))
-                s = Search(q, query_ids, x, ids, k)
+                s = Search(*fitting(q, query_ids, x, ids), k, r.floor)
                 s.run()
                 row, place = np.nonzero(s.score > -np.inf)
-                yield pd.DataFrame({"query_id": query_ids[row], "id": s.found[row, place],
+                yield pd.DataFrame({"a": r.a, "query_id": query_ids[row], "id": s.found[row, place],
                                     "score": s.score[row, place].astype(np.int64)})
 
+    def searched(pairs: DataFrame) -> DataFrame:
+        return materialize(block_pairs(pairs, asked, data)
+                           .select("a", "ids_a", "data_a", "ids_b", "data_b", "floor")
+                           .mapInPandas(search, "a long, query_id long, id long, score long"))
+
+    def bounds(centre, radius, others):
+        width = max(len(centre), others.centres.shape[1])
+        return highest(padded(centre[None], width)[0], radius, padded(others.centres, width), others.radii)
+
+    def best_only(block, centre, radius, others):
+        return np.arange(len(others.blocks)) == bounds(centre, radius, others).argmax()
+
     data = pack_blocks(vectors, id_col, vector_col, DATA_ROWS)
     asked = pack_blocks(vectors.where(queries), id_col, vector_col, QUERY_ROWS)
+    start = choose_pairs(asked, data, best_only)
+    first = searched(start.withColumn("floor", F.lit(float("-inf"))))
+    kth = first.groupBy("a", "query_id").agg(F.count("*").alias("n"), F.min("score").alias("kth"))
+    # One row a query block; a query with fewer scores rules nothing out.
+    sizes = asked.select(F.col("block").alias("a"), (F.length("ids") / 8).cast("long").alias("size"))
+    floors = {r.a: float(r.kth) for r in kth.where(F.col("n") >= k).groupBy("a").agg(
+        F.count("*").alias("n"), F.min("kth").alias("kth")).join(sizes, "a").where("n = size").collect()}
+
+    def promising(block, centre, radius, others):
+        bound = bounds(centre, radius, others)
+        return (bound >= floors.get(block, -np.inf)) & (np.arange(len(bound)) != bound.argmax())
+
+    floor = vectors.sparkSession.createDataFrame(list(floors.items()), "a long, floor double")
+    rest = choose_pairs(asked, data, promising).join(floor, "a", "left").fillna(float("-inf"), "floor")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return (block_pairs(asked, data).select("ids_a", "data_a", "ids_b", "data_b")
-            .mapInPandas(search, "query_id long, id long, score long")
+    return (first.unionByName(searched(rest))
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "id", "score"))
+
+
+def padded(x: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(x, ((0, 0), (0, width - x.shape[1])))
+
+
+def fitting(q: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray):
+    """Queries and data of equal width, with their ids."""
+    width = max(q.shape[1], x.shape[1])
+    return padded(q, width), query_ids, padded(x, width), ids

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.llm.blocks import block_pairs, matrix, pack_blocks
+from gridform.llm.blocks import block_pairs, choose_pairs, directions, matrix, pack_blocks
 from gridform.llm.components import components, join_rows
 from gridform.session import materialize
 
@@ -90,10 +90,17 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
     vector that bears it.  Vectors that are null, zero or not finite link with
     nothing.  Rows with one id are one vector.
 
-    Each pair of blocks returns at most one row per vector: how many links it
-    found there and the smallest id that they join it with.
+    Blocks hold neighbouring directions, and two blocks meet only if their balls
+    come close enough for a link.  Each such pair returns at most one row per
+    vector: how many links it found there and the smallest id that they join it
+    with.
     """
     half, enough = calibrate(cosine)
+    apart = math.sqrt(2 - 2 * cosine) + 1e-9         # between linked directions, at most
+
+    def near(block, centre, radius, others):
+        gap = np.sqrt(((others.centres - centre) ** 2).sum(axis=1))
+        return (others.blocks >= block) & (gap <= radius + others.radii + apart)
 
     def count(batches):
         for batch in batches:
@@ -102,7 +109,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
                 ids_y, y = matrix(r.ids_b, r.data_b)
                 same = r.a == r.b
                 lines = np.random.default_rng(11).normal(size=(LINES, x.shape[1]))
-                x, y = (_directions(v) for v in (x, y))
+                x, y = (directions(v) for v in (x, y))
                 ids = ids_x if same else np.concatenate([ids_x, ids_y])
                 order = np.argsort(ids)
                 at = np.empty_like(order)
@@ -119,8 +126,8 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
                 some = np.flatnonzero(links)
                 yield pd.DataFrame({"a": ids[some], "n": links[some], "b": ids[order][root[at[some]]]})
 
-    stored = pack_blocks(vectors, id_col, vector_col, block_rows)
-    found = (block_pairs(stored, stored, ordered=True)
+    stored = pack_blocks(vectors, id_col, vector_col, block_rows, unit=True)
+    found = (block_pairs(choose_pairs(stored, stored, near), stored, stored)
              .select("a", "b", "ids_a", "ids_b", "data_a", "data_b")
              .mapInPandas(count, "a long, n long, b long"))
     found = materialize(found)
@@ -131,8 +138,3 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str
                     F.coalesce("component", "id").alias("component"))
             .withColumn("kept", F.col("id") == F.col("component")))
 
-
-def _directions(v: np.ndarray) -> np.ndarray:
-    """Unit vectors; a zero vector becomes one that links with nothing."""
-    size = np.sqrt(np.einsum("nd,nd->n", v, v))
-    return np.where(size[:, None] > 0, v / np.where(size > 0, size, 1)[:, None], 0)

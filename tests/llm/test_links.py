@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridform.llm import covertree, minhash, vectordups
+from gridform.llm import blocks, covertree, minhash, vectordups
 from gridform.llm.components import components
 from tests.llm import plain
 
@@ -135,10 +135,10 @@ def test_threshold_keeps_links_and_drops_strangers():
     assert ((np.abs(far) <= half).sum(1) >= enough).mean() < .01
 
 
-@pytest.mark.parametrize("blocks", [(16384, 4096), (50, 7)])
-def test_top_k_matches_all_pairs(spark, vectors, monkeypatch, blocks):
-    monkeypatch.setattr(covertree, "DATA_ROWS", blocks[0])
-    monkeypatch.setattr(covertree, "QUERY_ROWS", blocks[1])
+@pytest.mark.parametrize("rows", [(16384, 4096), (50, 7)])
+def test_top_k_matches_all_pairs(spark, vectors, monkeypatch, rows):
+    monkeypatch.setattr(covertree, "DATA_ROWS", rows[0])
+    monkeypatch.setattr(covertree, "QUERY_ROWS", rows[1])
     whole = {i: None if v is None else [x if x is None or not np.isfinite(x) else float(np.floor(64 * x)) for x in v]
              for i, v in vectors.items()}
     got = covertree.top_k(frame(spark, whole), F.col("vec_id") % 20 == 0, k=20).collect()
@@ -160,3 +160,47 @@ def test_dual_tree_leaves_out_far_nodes():
     best = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :5]
     assert (search.found == best).all()
     assert sum(scored) < .6 * scores.size
+
+
+@pytest.fixture(scope="module")
+def clustered(spark):
+    """Invented vectors in 30 tight groups far from each other."""
+    rng = np.random.default_rng(12)
+    centres = np.round(rng.normal(size=(30, 12)) * 400)
+    x = np.repeat(centres, 40, axis=0) + rng.integers(-3, 4, (1200, 12))
+    return x, spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+
+
+def chosen(monkeypatch, module):
+    counts, choose = [], blocks.choose_pairs
+
+    def counting(left, right, keep):
+        pairs = choose(left, right, keep)
+        counts.append((pairs.count(), left.count() * right.count()))
+        return pairs
+
+    monkeypatch.setattr(module, "choose_pairs", counting)
+    return counts
+
+
+def test_far_groups_of_vectors_never_meet(monkeypatch, clustered):
+    x, frame = clustered
+    counts = chosen(monkeypatch, vectordups)
+    found = {r.id: (r.n_links, r.component) for r in vectordups.near_duplicate_vectors(frame, block_rows=20).collect()}
+    assert found == plain.near_vectors(dict(enumerate(x.tolist())))
+    (met, all_pairs), = counts
+    assert met < .2 * all_pairs
+
+
+def test_far_groups_are_not_searched(spark, monkeypatch):
+    """Five tight groups, small enough blocks for each to have its own."""
+    rng = np.random.default_rng(12)
+    x = np.repeat(np.round(rng.normal(size=(5, 12)) * 400), 160, axis=0) + rng.integers(-3, 4, (800, 12))
+    frame = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(covertree, "DATA_ROWS", 40)
+    monkeypatch.setattr(covertree, "QUERY_ROWS", 2)
+    counts = chosen(monkeypatch, covertree)
+    got = covertree.top_k(frame, F.col("vec_id") % 20 == 0, k=5).collect()
+    vectors = {i: (v / 64).tolist() for i, v in enumerate(x)}
+    assert sorted(tuple(r) for r in got) == sorted(plain.best_products(vectors, 5))
+    assert sum(met for met, _ in counts) < .4 * counts[0][1]
