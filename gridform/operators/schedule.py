@@ -163,8 +163,10 @@ def preferred_line(lines: DataFrame, providers=PREFERRED_PROVIDERS,
         F.min_by(pick, F.struct(rank, F.col("line_seq"))).alias("q"),
         F.max("over_under").alias("over_under"),
     )
+    # Keys are taken as grouped: Spark then knows that they are distinct, and
+    # drops the join where nothing else of the line is used.
     return agg.select(
-        agg["game_id"], "q.season", "q.week", "q.season_type", "q.provider",
+        *[agg[c] if c in keys else F.col(f"q.{c}") for c in ("game_id", "season", "week", "season_type")], "q.provider",
         "q.spread", "q.formatted_spread", "q.home_score", "q.away_score",
         "over_under",
     )

@@ -15,7 +15,8 @@ from gridform.plans.common import cols, typed
 from gridform.plans.season import team_game_stats
 from gridform.session import materialize, staged
 from gridform.sources.sinks import publish
-from gridform.sources.tables import read_games, read_lines, read_plays, read_teams
+from gridform.sources.tables import (read_games, read_lines, read_plays, read_teams,
+                                     scan_seasons)
 
 
 def normalize_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +156,10 @@ def penalty_validation(games: DataFrame, plays: DataFrame, season: int | None =
     game side of week w + 1 as intercept + offense + defense + location
     coefficients (0 for a level it has not seen).
     """
-    rows = epa_stand_in_rows(games, plays)
     if season is None:
-        season = rows.agg(F.max("season")).first()[0]
+        season = plays.where(PL.is_competitive()).agg(F.max("year")).first()[0]
     # Fitted and predicted from: store the season's rows once.
-    rows = materialize(rows.where(F.col("season") == season))
+    rows = materialize(epa_stand_in_rows(games, scan_seasons(plays, [season], "year")))
     last = OP.season_last_week(rows)
     cells = RG.ridge_cells(rows, ("season", "name", "week"))
     snaps = RG.expand_to_snapshots(cells, last, ("season", "name", "week"))
