@@ -31,27 +31,6 @@ def flag(test: Column) -> Column:
     return if_else(test, F.lit(1), F.lit(0))
 
 
-def sum0(c: Column | str) -> Column:
-    """Sum that skips nulls; an empty or all-null sum is 0."""
-    return F.coalesce(F.sum(col_(c)), F.lit(0))
-
-
-def strict_sum(c: Column | str, where: Column | None = None) -> Column:
-    """Sum that is NULL as soon as one counted value is NULL."""
-    c = col_(c)
-    if where is None:
-        return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
-    return F.when(
-        F.count(F.when(where, c)) == F.count(F.when(where, F.lit(1))),
-        F.sum(F.when(where, c)),
-    )
-
-
 def div(a: Column | str, b: Column | str) -> Column:
     """Division with NULL for a zero or missing divisor."""
     return F.try_divide(col_(a), col_(b))
-
-
-def in_list(c: Column | str, values) -> Column:
-    """Membership that gives false, not NULL, for a missing value."""
-    return F.coalesce(col_(c).isin(list(values)), F.lit(False))

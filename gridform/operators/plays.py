@@ -317,14 +317,6 @@ def game_efficiency(plays: DataFrame, special: bool = False) -> DataFrame:
                          special=special)
 
 
-def season_efficiency(plays: DataFrame, side: str = "offense_play",
-                      cells: DataFrame | None = None) -> DataFrame:
-    """The 37 metrics per season and offense (or defense) team."""
-    cells = drive_cells(plays) if cells is None else cells
-    keys = ("season", side)
-    return rollup_drives(merge_cells(cells, keys), keys, with_week=False)
-
-
 def season_units(cells: DataFrame) -> DataFrame:
     """The 37 metrics per season, unit (offense or defense) and team.
 

@@ -77,19 +77,20 @@ def output_path(spark: SparkSession, name: str, source: str | None = None) -> st
 _STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, keep: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where an intermediate feeds several branches of a plan, so that it
     is computed once (Spark does not always reuse the shuffle of identical
     subplans), and where a lost executor should not force the upstream play
     aggregations to be recomputed.  The columnar copy also lets each branch
-    read only the columns it needs.
+    read only the columns it needs.  With ``keep`` the table outlives a
+    ``staged`` block around it.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/stage/{uuid.uuid4().hex}"
     own = _STAGED.get()
-    if own is not None:
+    if own is not None and not keep:
         own.append(path)
     df.write.mode("error").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

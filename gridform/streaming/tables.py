@@ -58,11 +58,6 @@ def _finished(spark: SparkSession, table: str, prefix: str) -> list[tuple[int, s
     return sorted(done)
 
 
-def finished_change_sets(spark: SparkSession, table: str) -> list[str]:
-    """Change-set folders of a table that finished writing, oldest first."""
-    return [path for _, path in _finished(spark, table, _CHANGES)]
-
-
 def write_changes(batch: DataFrame, table: str, batch_id: int) -> None:
     (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").parquet(f"{table}/{_CHANGES}{batch_id:012d}"))

@@ -41,6 +41,13 @@ def test_parallel_blocks_keep_their_own_tables(spark):
     assert not os.path.exists(ended.result()[1]) and not os.path.exists(longer.result()[1])
 
 
+def test_a_kept_table_outlives_its_block(spark):
+    with staged(spark):
+        gone = folder(materialize(spark.range(3)))
+        kept = materialize(spark.range(4), keep=True)
+    assert kept.count() == 4 and not os.path.exists(gone)
+
+
 def test_inner_block_leaves_the_outer_tables(spark):
     with staged(spark):
         outer = materialize(spark.range(3))
