@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridform.llm import langid, minhash, packing, secrets
 from gridform.llm.queries import WORD_VOCABULARY, table, vocabulary
-from gridform.session import materialize
+from gridform.session import materialize, staged
 
 #: Texts long enough to judge are dropped when no language reaches this score.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -52,8 +52,13 @@ STAGES = [("language", language), ("near_duplicates", near_duplicates),
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table of ``data_dir``."""
+    """Apply all stages to the documents table of ``data_dir``.
+
+    What a stage stores for itself is removed once its result is stored; the
+    results stay, so that each can be looked at.
+    """
     docs = table(spark, data_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        with staged(spark):
+            docs = materialize(stage(spark, docs, data_dir), keep=True)
     return docs
