@@ -26,6 +26,7 @@ SHINGLE = 5
 BANDS, ROWS = 26, 5
 SHARE = 256             # documents of a large bucket that are dealt together
 COLUMNS = 16_384        # shared shingles in one matrix product
+COMMON = 1000           # texts with more than this part of all documents are looked up apart
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -264,6 +265,22 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def with_groups(signed: DataFrame, groups: DataFrame, rows: int) -> DataFrame:
+    """(id, component) of (id, text_key, size) rows, from one row per text with
+    the number ``n`` of its copies among ``rows`` documents.
+
+    Fewer than COMMON texts have more than a COMMON-th of all copies; those are
+    broadcast.  Documents found there, or without words, go through the join of the
+    others by their own id, so no text's copies gather in one task.
+    """
+    common = groups.where(F.col("n") * COMMON > rows).select("text_key", F.col("component").alias("known"))
+    known = F.when(F.col("size") > 0, F.col("known")).otherwise(F.col("id"))
+    dealt = signed.join(F.broadcast(common), "text_key", "left").withColumn("known", known).withColumn(
+        "text_key", F.when(F.col("known").isNull(), F.col("text_key")).otherwise(F.col("id").cast("string")))
+    return dealt.join(groups.select("text_key", "component"), "text_key", "left").select(
+        "id", F.coalesce("known", "component").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text", weighted: bool = False) -> DataFrame:
     """(id, component, kept) for every document.
@@ -280,8 +297,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     documents makes a link between them less likely.
     """
     signed = materialize(signatures(docs, id_col, text_col, weighted))
-    classes = signed.where("size > 0").groupBy("text_key").agg(F.min("id").alias("first"))
-    heads = (signed.where("size > 0").join(classes, "text_key").where("id = first")
+    classes = materialize(signed.where("size > 0").groupBy("text_key").agg(
+        F.min("id").alias("first"), F.count("*").alias("n")))
+    heads = (signed.join(classes.select(F.col("first").alias("id"), "text_key"), ["id", "text_key"], "left_semi")
              .dropDuplicates(["id"]).select("id", F.explode("bands").alias("bucket")))
     shared = heads.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = materialize(heads.join(shared, "bucket"))
@@ -290,9 +308,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
            .join(wanted, "_id", "left_semi"))
     sets = materialize(shingle_sets(own, "_id", "_text").dropDuplicates(["id"]))
     found = components(bucket_links(members, sets, least))
-    grouped = (signed.select("id", "text_key", "size").dropDuplicates(["id"])
-               .join(classes, "text_key", "left")
-               .select("id", F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("id")).alias("head"))
-               .join(found.withColumnRenamed("id", "head"), "head", "left")
-               .select("id", F.coalesce("component", "head").alias("component")))
-    return grouped.withColumn("kept", F.col("id") == F.col("component"))
+    groups = classes.join(found.withColumnRenamed("id", "first"), "first", "left").select(
+        "text_key", "n", F.coalesce("component", "first").alias("component"))
+    return with_groups(signed.select("id", "text_key", "size").dropDuplicates(["id"]), groups, signed.count()
+                       ).withColumn("kept", F.col("id") == F.col("component"))

@@ -68,6 +68,16 @@ def test_near_copies_of_a_large_bucket_are_sent_once_more_at_most(spark):
     assert sent.where("id < 4990").agg(F.max("count"), F.sum("count")).first()[:] == (1, 4990)
 
 
+def test_copies_of_a_common_text_are_not_joined_by_it(spark, monkeypatch):
+    """Texts above, at and below the bound get their group; those without words their own."""
+    monkeypatch.setattr(minhash, "COMMON", 4)
+    keys = {k: "hot" if k < 12 else "warm" if k < 17 else "cold" if k < 19 else "none" for k in range(20)}
+    signed = spark.createDataFrame([(k, t, int(t != "none")) for k, t in keys.items()], "id long, text_key string, size int")
+    groups = spark.createDataFrame([("hot", 12, 0), ("warm", 5, 3), ("cold", 2, 17)], "text_key string, n long, component long")
+    got = {r.id: r.component for r in minhash.with_groups(signed, groups, 20).collect()}
+    assert got == {k: {"hot": 0, "warm": 3, "cold": 17, "none": k}[t] for k, t in keys.items()}
+
+
 def test_near_duplicates_when_one_repeats_a_passage(spark):
     """Invented pairs, just similar enough; the first text repeats a fifth of its words."""
     texts = {}
