@@ -40,7 +40,7 @@ def player_box_scores(plays: DataFrame) -> DataFrame:
     rows = once_per_game(plays.select(
         "game_id", "play_id", F.col("offense_play").alias("team"), roles(F.col("play_text")).alias("role"),
         F.coalesce("yards_gained", F.lit(0)).alias("yards"), F.coalesce("td_play", F.lit(0)).alias("tds"))
-        .where("role is not null"))
+        .where("role is not null"), plays)
     kind = F.col("role.kind")
     part = lambda player, what: F.struct(player.alias("player"), what.alias("what"))
     parts = F.array(part(F.col("role.lead"), kind),

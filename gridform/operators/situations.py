@@ -7,6 +7,8 @@ drops the repeats there, and keeps working on that partitioning.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +19,18 @@ from gridform.session import materialize
 DRIVE_POINTS = {"TD": 7, "FG": 3, "SAFETY": -2}
 #: Home leads beyond this count as this.
 LARGEST_LEAD = 28
+#: Plays of the feed for one task, on average at most.
+TASK_PLAYS = 250_000
+
 
+def once_per_game(rows: DataFrame, plays: DataFrame) -> DataFrame:
+    """Distinct plays of ``rows``, with all plays of a game in one partition.
 
-def once_per_game(plays: DataFrame) -> DataFrame:
-    """Distinct plays, with all plays of a game in one partition."""
-    return plays.repartition("game_id").dropDuplicates(["game_id", "play_id"])
+    The number of partitions follows from the length of ``plays``, the feed that
+    the rows come from: a task's memory stays the same however long the feed is.
+    """
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(plays.count() / TASK_PLAYS))
+    return rows.repartition(parts, "game_id").dropDuplicates(["game_id", "play_id"])
 
 
 def band(value: Column, tops: tuple[int, ...], names: tuple[str, ...]) -> Column:
@@ -61,7 +70,7 @@ def expected_points(plays: DataFrame) -> DataFrame:
                    field_zone().alias("field_zone"))
     slim = plays.select("game_id", "drive_id", "play_id", "play_number", "drive_number", "offense_play", "period",
                         "drive_result", F.when(counts, row).alias("row"))
-    drives = (once_per_game(slim).groupBy("game_id", "drive_id").agg(
+    drives = (once_per_game(slim, plays).groupBy("game_id", "drive_id").agg(
         F.max(F.struct("play_number", "play_id", "drive_number", "offense_play", "period", "drive_result")).alias("last"),
         F.collect_list("row").alias("rows")))
     score = F.struct(F.col("last.drive_number").alias("number"), "drive_id", half_of(F.col("last.period")).alias("half"),
@@ -92,7 +101,7 @@ def fourth_down_decisions(plays: DataFrame) -> DataFrame:
         "game_id", "play_id", F.col("year").alias("season"), F.col("offense_play").alias("team"),
         band(F.col("distance"), (1, 3, 6), ("1", "2-3", "4-6", "7+")).alias("to_go"),
         field_zone().alias("field_zone"), choice.alias("choice"), nan_to_null("EPA").alias("epa"))
-        .where("choice is not null"))
+        .where("choice is not null"), plays)
     cells = materialize(rows.groupBy("season", "team", *situation, "choice").agg(
         F.count("*").alias("n"), F.sum("epa").alias("epa"), F.count("epa").alias("n_epa")))
     values = cells.groupBy(*situation, "choice").agg(
@@ -123,7 +132,7 @@ def win_probability(plays: DataFrame, games: DataFrame) -> DataFrame:
                               F.lit(LARGEST_LEAD)), F.lit(-LARGEST_LEAD))
     situation = F.struct(F.least("period", F.lit(5)).alias("period"), lead.alias("lead"), home.alias("home"))
     rows = once_per_game(plays.where("score_diff is not null").select(
-        "game_id", "play_id", "drive_number", "play_number", "period", "score_diff", "offense_play"))
+        "game_id", "play_id", "drive_number", "play_number", "period", "score_diff", "offense_play"), plays)
     order = Window.partitionBy("game_id").orderBy("drive_number", "play_number", "play_id")
     # Stored: counted from and looked up in.
     rows = materialize(rows.join(decided, "game_id").withColumn("now", situation)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,17 @@ def test_next_score_counts_for_the_team_that_makes_it(spark):
     assert points(spark, [play(1, 1, 1, "A", "TD", "Timeout", rush=0)]) == {}
 
 
+def test_a_longer_feed_makes_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(SIT, "TASK_PLAYS", 100, raising=False)
+    # Plays made up for the test: 500 games of 20 plays, each sent twice.
+    feed = spark.range(20_000).selectExpr(
+        "id % 10000 as play_id", "id % 500 as game_id", "'A' as offense_play", "'Al run for 5' as play_text",
+        "5 as yards_gained", "0 as td_play")
+    got = BOX.player_box_scores(feed).withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.carries, r.rush_yards) for r in got} == {(20, 100)} and len(got) == 500
+    assert max(Counter(r.task for r in got).values()) < 20
+
+
 TEXTS = [
     ("Al Ba run for 5 yds", "run", "Al Ba", None), ("Al Ba -3 Yd Run (kick)", "run", "Al Ba", None),
     ("Al pass complete to Cy De for 5 yds for a 1ST down", "catch", "Al", "Cy De"),
